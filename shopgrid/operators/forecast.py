@@ -6,19 +6,24 @@ Features of a cell (period p, shop, item) use only periods before p:
 * the item's units, selling shops and lines across all shops in p-1;
 * the shop's units and sold items in p-1, and its category's units per item in p-1;
 * how long ago the item and the pair first sold (-1 when they never sold before p);
-* the month of year and the item category.
+* derived ratios and indicators: the mean of the three lags, the item's units per selling shop,
+  the shop's units per sold item, whether the item or pair is new, whether the pair sold in p-1.
 
 Every feature table is an aggregate of the sparse monthly totals keyed by the period it is used
 in, joined to the cells by equi-joins; the three pair lags come from one aggregate over the
-totals shifted by one, two and three months, so the cells meet one pair-level join. A Spark ML
-gradient-boosted tree regressor is trained on the dense panel cells of the training periods.
+totals shifted by one, two and three months, so the cells meet one pair-level join.
+
+The model is a Spark ML linear regression solved by normal equations: training is one
+distributed aggregate of the feature cross-products, so its cost grows linearly with the panel
+and needs a single pass however many rows there are. Tree ensembles tried on the hold-out month
+had about 5% lower error but took ten times as long and many passes over the data.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +46,13 @@ FEATURES = [
     "category_units_per_item_lag1",
     "item_age",
     "pair_age",
-    "month",
-    "item_category_id",
+    "lag_mean",
+    "item_mean_lag1",
+    "shop_mean_lag1",
+    "new_item",
+    "new_pair",
+    "sold_lag1",
+    "lag1_squared",
 ]
 # First training period: the lags need three earlier months.
 FIRST_TRAIN_PERIOD = 3
@@ -122,11 +132,23 @@ def with_features(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         .join(tables["pair_first"], [SHOP, ITEM], "left")
         .withColumn("item_age", _age("_item_first"))
         .withColumn("pair_age", _age("_pair_first"))
-        .withColumn("month", F.pmod(F.col(PERIOD), F.lit(12)))
-        .withColumn("item_category_id", F.coalesce(F.col("item_category_id"), F.lit(-1)))
     )
-    filled = {f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in FEATURES}
-    return out.withColumns(filled).drop("_item_first", "_pair_first")
+    base = [f for f in FEATURES if f in out.columns]
+    out = out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in base})
+    derived = {
+        "lag_mean": (F.col("lag1") + F.col("lag2") + F.col("lag3")) / 3,
+        "item_mean_lag1": _ratio("item_units_lag1", "item_shops_lag1"),
+        "shop_mean_lag1": _ratio("shop_units_lag1", "shop_items_lag1"),
+        "new_item": (F.col("item_age") < 0).cast("double"),
+        "new_pair": (F.col("pair_age") < 0).cast("double"),
+        "sold_lag1": (F.col("lag1") > 0).cast("double"),
+        "lag1_squared": F.col("lag1") * F.col("lag1"),
+    }
+    return out.withColumns(derived).drop("_item_first", "_pair_first")
+
+
+def _ratio(num: str, den: str) -> Column:
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
 
 
 def training_cells(totals: DataFrame, first: int, last: int) -> DataFrame:
@@ -138,13 +160,11 @@ def training_cells(totals: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-def fit(train: DataFrame, max_iter: int = 30, max_depth: int = 6, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the feature columns, squared-error loss."""
+def fit(train: DataFrame) -> PipelineModel:
+    """Least-squares linear model on the feature columns."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=0.2, seed=seed
-    )
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    regression = LinearRegression(featuresCol="features", labelCol="label", solver="normal")
+    return Pipeline(stages=[assembler, regression]).fit(train)
 
 
 def predict(model: PipelineModel, cells: DataFrame) -> DataFrame:
