@@ -159,7 +159,8 @@ def refresh_panel_period(sales: DataFrame, panel_path: str, period: int) -> Data
     """
     store_panel(P.filter_period(sales, period), panel_path)
     spark = sales.sparkSession
-    return spark.read.schema(PANEL_SCHEMA).parquet(panel_path).where(F.col(PERIOD) == period)
+    stored = spark.read.schema(PANEL_SCHEMA).parquet(panel_path).select(*PANEL_SCHEMA.fieldNames())
+    return stored.where(F.col(PERIOD) == period)
 
 
 def panel_period_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def panel_period_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, SALES)
     panel_path = posixpath.join(new_run_dir(spark, "panel_period_refresh"), "panel")
     store_panel(sales, panel_path)
-    return refresh_panel_period(sales, panel_path, REFRESH_PERIOD).select(*PANEL_SCHEMA.fieldNames())
+    return refresh_panel_period(sales, panel_path, REFRESH_PERIOD)
 
 
 def publish_totals(sales: DataFrame, path: str, loaded_before: dt.datetime) -> None:
@@ -213,7 +214,9 @@ def merge_new_lines(sales: DataFrame, path: str, loaded_before: dt.datetime | No
             .withColumn("loaded_before", F.lit(loaded_before).cast("timestamp_ntz"))
         )
         overwrite_partitions(materialize(merged), path, (PERIOD,))
-    return spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(path).select(*TOTALS_SCHEMA.fieldNames())
 
 
 def monthly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

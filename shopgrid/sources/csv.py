@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for a quoted empty field while parsing, so that it stays an empty string while an
+# unquoted empty field becomes null.
+_QUOTED_EMPTY = "\u0000"
+
 
 def read_csv(
     spark: SparkSession,
@@ -17,27 +21,31 @@ def read_csv(
     """Reads UTF-8 delimited text into the declared schema, keeping text exactly as written.
 
     A doubled quote inside a quoted field is one quote (``escape='"'``), so a field such as
-    ``"Mall ""A, B"" x"`` stays one field. An empty unquoted field is null. Extra null tokens
-    (such as ``NA``) are matched on the raw text before typing, so a token in a numeric column
-    is a null rather than a parse error; without tokens the text is parsed straight into the
-    declared types. Leading and trailing spaces are kept.
+    ``"Mall ""A, B"" x"`` stays one field. An empty unquoted field is null and ``""`` is an empty
+    string. Extra null tokens (such as ``NA``) are matched on the raw text before typing, so a
+    token in a numeric column is a null rather than a parse error. Leading and trailing spaces
+    are kept. Fields are parsed as text and then cast, so a value that does not fit its declared
+    type fails the job instead of turning silently into null.
     """
-    reader = (
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("emptyValue", _QUOTED_EMPTY)
         .option("mode", "FAILFAST")
+        .schema(as_text)
+        .csv(path)
     )
-    if not null_tokens:
-        return reader.schema(schema).csv(path)
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = reader.schema(as_text).csv(path)
     tokens = [F.lit(t) for t in null_tokens]
-    return raw.select(
-        *[
-            F.when(F.col(f.name).isin(*tokens), F.lit(None)).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    columns = []
+    for f in schema.fields:
+        text = F.col(f.name)
+        empty = F.lit("") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")
+        value = F.when(text == F.lit(_QUOTED_EMPTY), empty)
+        if tokens:
+            value = value.when(text.isin(*tokens), F.lit(None).cast("string"))
+        columns.append(value.otherwise(text).cast(f.dataType).alias(f.name))
+    return raw.select(*columns)

@@ -22,7 +22,6 @@ def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
         # The file source takes a plain path as its partition root, which must be a folder; a
         # one-name glob selects the same file with its folder as the root.
         source = posixpath.join(folder, "{" + name + "}")
-    if any(ch in posixpath.basename(source) for ch in "*?[{"):
         reader = reader.option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
