@@ -110,13 +110,16 @@ def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def narrow_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Narrowest lossless type per numeric column of the five tables; tables rewritten with them."""
+    """Narrowest lossless type per numeric column of the five tables; tables rewritten with them.
+
+    Column names are reported in lower case.
+    """
     out_dir = new_run_dir(spark, "narrow_table")
     reports = []
     for name in TABLES:
         narrowed, plan = T.narrow_table(read_table(spark, tables_dir, name))
         write_table(narrowed, posixpath.join(out_dir, name))
-        reports += [(name, p.column_name, p.old_type, p.new_type, p.bytes_before, p.bytes_after) for p in plan]
+        reports += [(name, p.column_name.lower(), p.old_type, p.new_type, p.bytes_before, p.bytes_after) for p in plan]
     return spark.createDataFrame(
         reports,
         "table_name string, column_name string, old_type string, new_type string, "
