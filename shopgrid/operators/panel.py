@@ -151,7 +151,9 @@ def plan_grid(
     )
     shop_rows = int(per_period["s"] or 0)
     grid_rows = int(per_period["g"] or 0)
-    tasks = max(1, math.ceil(grid_rows / rows_per_task))
+    # At least one task per core, more when the grid is large.
+    floor = shops.sparkSession.sparkContext.defaultParallelism
+    tasks = max(floor, math.ceil(grid_rows / rows_per_task))
     return GridPlan(shop_rows, grid_rows, tasks, shop_rows <= broadcast_rows)
 
 

@@ -57,9 +57,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Groups rows by the partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it meets (tasks x partitions small
+    files). The rebalance hint lets adaptive execution cut the output into evenly sized tasks by
+    partition value, splitting a partition that is too large rather than sending it to one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,7 +82,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     same whether or not an earlier attempt stopped half way.
     """
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -80,7 +91,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
 
 
 def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
