@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, SHOP, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked
 from shopgrid.operators.dimensions import broadcast_if_small
-from shopgrid.operators.panel import period_grid, with_keys
+from shopgrid.operators.panel import grid_with_totals, with_keys
 from shopgrid.storage import materialize
 
 LAGS = (1, 2, 3)
@@ -154,8 +154,7 @@ def _ratio(num: str, den: str) -> Column:
 def training_cells(totals: DataFrame, first: int, last: int) -> DataFrame:
     """Dense panel cells of periods first..last with their clipped target (0 when unsold)."""
     span = totals.where(F.col(PERIOD).between(first, last))
-    grid = period_grid(span)
-    return grid.join(span.select(PERIOD, SHOP, ITEM, "units"), [PERIOD, SHOP, ITEM], "left").select(
+    return grid_with_totals(span, ("units",)).select(
         PERIOD, SHOP, ITEM, F.coalesce("units", F.lit(0.0)).alias("label")
     )
 

@@ -157,6 +157,24 @@ def plan_grid(
     return GridPlan(shop_rows, grid_rows, tasks, shop_rows <= broadcast_rows)
 
 
+def _grid_plan(cells: DataFrame, period: str, shop: str, item: str, broadcast_rows: int, rows_per_task: int):
+    shops, items = active_sides(cells, period, shop, item)
+    return shops, items, plan_grid(shops, items, period, broadcast_rows, rows_per_task)
+
+
+def _blocked_grid(shops: DataFrame, items: DataFrame, tasks: int, period: str, shop: str, item: str) -> DataFrame:
+    """Both sides hashed into blocks and repeated once per block of the other side."""
+    shop_blocks = max(1, math.isqrt(tasks))
+    item_blocks = max(1, math.ceil(tasks / shop_blocks))
+    shop_side = shops.withColumn("_sb", F.pmod(F.xxhash64(shop), F.lit(shop_blocks))).withColumn(
+        "_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)))
+    )
+    item_side = items.withColumn("_ib", F.pmod(F.xxhash64(item), F.lit(item_blocks))).withColumn(
+        "_sb", F.explode(F.sequence(F.lit(0), F.lit(shop_blocks - 1)))
+    )
+    return item_side.join(shop_side, [period, "_sb", "_ib"]).select(period, shop, item)
+
+
 def period_grid(
     cells: DataFrame,
     period: str = PERIOD,
@@ -176,20 +194,44 @@ def period_grid(
       other, and the join runs on (period, shop block, item block), so every task gets one block
       pair of one period.
     """
-    shops, items = active_sides(cells, period, shop, item)
-    plan = plan_grid(shops, items, period, broadcast_rows, rows_per_task)
+    shops, items, plan = _grid_plan(cells, period, shop, item, broadcast_rows, rows_per_task)
     if plan.broadcast_shops:
         spread = items.repartition(plan.tasks, period, item)
         return spread.join(F.broadcast(shops), period).select(period, shop, item)
-    shop_blocks = max(1, math.isqrt(plan.tasks))
-    item_blocks = max(1, math.ceil(plan.tasks / shop_blocks))
-    shop_side = shops.withColumn("_sb", F.pmod(F.xxhash64(shop), F.lit(shop_blocks))).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)))
-    )
-    item_side = items.withColumn("_ib", F.pmod(F.xxhash64(item), F.lit(item_blocks))).withColumn(
-        "_sb", F.explode(F.sequence(F.lit(0), F.lit(shop_blocks - 1)))
+    return _blocked_grid(shops, items, plan.tasks, period, shop, item)
+
+
+def grid_with_totals(
+    totals: DataFrame,
+    measures: tuple[str, ...] = (TARGET,),
+    period: str = PERIOD,
+    shop: str = SHOP,
+    item: str = ITEM,
+    broadcast_rows: int = GRID_BROADCAST_ROWS,
+    rows_per_task: int = GRID_ROWS_PER_TASK,
+) -> DataFrame:
+    """The period grid of ``totals`` (one row per sold cell) with their measures; null where unsold.
+
+    With a broadcast shop side, the generated grid and the totals are both hash-partitioned on
+    (period, item) into the same number of tasks, and the measures are attached by a union and a
+    grouping on the cell. The grouping's clustering is already satisfied, so the grid, the largest
+    data set of the job, is aggregated in the task that generated it and never shuffled. Beyond
+    the broadcast limit the block grid is left-joined to the totals.
+    """
+    shops, items, plan = _grid_plan(totals, period, shop, item, broadcast_rows, rows_per_task)
+    keys = [period, shop, item]
+    if not plan.broadcast_shops:
+        grid = _blocked_grid(shops, items, plan.tasks, period, shop, item)
+        return grid.join(totals.select(*keys, *measures), keys, "left")
+    types = {f.name: f.dataType for f in totals.schema.fields}
+    grid = (
+        items.repartition(plan.tasks, period, item)
+        .join(F.broadcast(shops), period)
+        .select(*keys, *[F.lit(None).cast(types[m]).alias(m) for m in measures])
     )
-    return item_side.join(shop_side, [period, "_sb", "_ib"]).select(period, shop, item)
+    sold = totals.repartition(plan.tasks, period, item).select(*keys, *measures)
+    # Each cell has at most one totals row, so max picks its value and ignores the grid's nulls.
+    return grid.unionByName(sold).groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
 def attach_target(grid: DataFrame, totals: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame:
@@ -212,22 +254,19 @@ def clip_target(
     return df.withColumn(column, clip(column, lower, upper))
 
 
-def totals_and_grid(sales: DataFrame, materialize_totals: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Monthly totals, stored once, and the period grid built from them.
+def cells_with_totals(sales: DataFrame) -> DataFrame:
+    """Grid cells with their unclipped monthly units; null for cells without lines.
 
-    The totals feed the grid sizing job, both grid sides and the target join; storing them means
-    the sales lines are read and shuffled exactly once.
+    The monthly totals are stored once: they feed the grid sizing job, both grid sides and the
+    target, so the sales lines are read and shuffled exactly once.
     """
-    totals = monthly_rollup(sales)
-    if materialize_totals:
-        totals = materialize(totals)
-    return totals, period_grid(totals)
+    totals = materialize(monthly_rollup(sales))
+    return grid_with_totals(totals)
 
 
 def dense_monthly_panel(sales: DataFrame, clip_range: tuple[float, float] | None = TARGET_RANGE) -> DataFrame:
     """Grid cells with their monthly units, 0 for unsold cells, clipped after summing."""
-    totals, grid = totals_and_grid(sales)
-    panel = fill_missing(attach_target(grid, totals))
+    panel = fill_missing(cells_with_totals(sales))
     if clip_range is not None:
         panel = clip_target(panel, TARGET, *clip_range)
     return panel.select(PERIOD, SHOP, ITEM, TARGET)

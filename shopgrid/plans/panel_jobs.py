@@ -49,20 +49,17 @@ def period_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cells with their unclipped monthly units; null for cells without lines."""
-    totals, grid = P.totals_and_grid(_sales(spark, tables_dir))
-    return P.attach_target(grid, totals).select(*P.CELL_KEYS, P.TARGET)
+    return P.cells_with_totals(_sales(spark, tables_dir)).select(*P.CELL_KEYS, P.TARGET)
 
 
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cells with unclipped monthly units, 0 for unsold cells."""
-    totals, grid = P.totals_and_grid(_sales(spark, tables_dir))
-    return P.fill_missing(P.attach_target(grid, totals)).select(*P.CELL_KEYS, P.TARGET)
+    return P.fill_missing(P.cells_with_totals(_sales(spark, tables_dir))).select(*P.CELL_KEYS, P.TARGET)
 
 
 def clip_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cells with monthly units clamped into [0, 20]; unsold cells stay null."""
-    totals, grid = P.totals_and_grid(_sales(spark, tables_dir))
-    return P.clip_target(P.attach_target(grid, totals)).select(*P.CELL_KEYS, P.TARGET)
+    return P.clip_target(P.cells_with_totals(_sales(spark, tables_dir))).select(*P.CELL_KEYS, P.TARGET)
 
 
 def dense_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -153,8 +154,10 @@ def test_period_filter_reaches_the_scan(spark, tiny_dir):
     assert "PushedFilters" in plan and "date_block_num" in plan
 
 
-def test_panel_plan_has_no_product_or_python(spark, tiny_dir):
+def test_panel_plan_has_no_product_python_or_grid_shuffle(spark, tiny_dir):
     sales = spark.read.parquet(f"{tiny_dir}/{SALES}.parquet")
     plan = P.dense_monthly_panel(sales)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
+    # The generated grid is aggregated where it is generated: no exchange on the full cell key.
+    assert not re.search(r"hashpartitioning\(date_block_num#\d+, shop_id#\d+L?, item_id#\d+L?", plan)
