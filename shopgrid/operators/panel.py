@@ -106,19 +106,21 @@ def grid_size_by_period(sales: DataFrame, period: str = PERIOD, shop: str = SHOP
 
 
 def approx_grid_size(
-    sales: DataFrame, period: str = PERIOD, shop: str = SHOP, item: str = ITEM, rsd: float = 0.01
+    sales: DataFrame, period: str = PERIOD, shop: str = SHOP, item: str = ITEM, lg_k: int = 16
 ) -> DataFrame:
-    """HyperLogLog estimates of active shops, items and grid rows per period, in one pass.
+    """Sketch estimates of active shops, items and grid rows per period, in one pass.
 
-    Each task keeps a fixed-size sketch per period, so the cost does not grow with the number of
-    distinct ids the way an exact distinct count does.
+    Each task keeps one HyperLogLog sketch (Apache DataSketches, ``2**lg_k`` buckets, about
+    0.4% standard error at the default) per period and column, so memory does not grow with the
+    number of distinct ids the way an exact distinct count does. Small sets stay in the sketch's
+    list mode, which keeps each id's coupon and is practically exact.
     """
     return (
         sales.where(F.col(period).isNotNull())
         .groupBy(period)
         .agg(
-            F.approx_count_distinct(shop, rsd).cast("double").alias("approx_shops"),
-            F.approx_count_distinct(item, rsd).cast("double").alias("approx_items"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(shop, lg_k)).cast("double").alias("approx_shops"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).cast("double").alias("approx_items"),
         )
         .withColumn("approx_grid_rows", F.col("approx_shops") * F.col("approx_items"))
     )

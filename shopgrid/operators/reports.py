@@ -195,12 +195,16 @@ def panel_audit(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_items_by_shop(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct items per (period, shop), in one pass."""
+def approx_distinct_items_by_shop(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct items per (period, shop), in one pass.
+
+    A DataSketches HyperLogLog sketch per group (about 0.8% standard error at the default, fixed
+    memory); small groups stay in its list mode and are practically exact.
+    """
     return (
         with_keys(sales, (PERIOD, SHOP))
         .groupBy(PERIOD, SHOP)
-        .agg(F.approx_count_distinct(ITEM, rsd).cast("double").alias("approx_items"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(ITEM, lg_k)).cast("double").alias("approx_items"))
     )
 
 
@@ -234,3 +238,60 @@ def duplicate_counts(table_name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"),
     )
+
+
+def monthly_overview(sales: DataFrame) -> DataFrame:
+    """Per period: lines, units, revenue, active shops, active items and sold cells.
+
+    Lines are first reduced to one row per (period, shop, item), so the distinct counts run over
+    sold cells rather than over every line.
+    """
+    cells = (
+        sales.where(F.col(PERIOD).isNotNull())
+        .groupBy(PERIOD, SHOP, ITEM)
+        .agg(*_line_measures())
+    )
+    return cells.groupBy(PERIOD).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct(SHOP).alias("shops"),
+        F.count_distinct(ITEM).alias("items"),
+        F.count_if(F.col(SHOP).isNotNull() & F.col(ITEM).isNotNull()).alias("sold_cells"),
+    )
+
+
+# A price more than this many times the item's median price in the month counts as an outlier.
+PRICE_OUTLIER_FACTOR = 10.0
+
+
+def item_price_profile(
+    sales: DataFrame, outlier_factor: float = PRICE_OUTLIER_FACTOR, accuracy: int = 10_000
+) -> DataFrame:
+    """Per (period, item): lines, priced lines, price range, median and outlying prices.
+
+    A priced line has a price that is present and above 0. The median is a percentile sketch
+    (bounded memory per group, so a hot item never gathers its lines in one task); outliers are
+    priced lines above ``outlier_factor`` times that median, which flags the six-figure typing
+    errors of the feed. The median table is joined back on (period, item).
+    """
+    keyed = with_keys(sales, (PERIOD, ITEM))
+    price = masked(PRICE)
+    priced = price.isNotNull() & (price > 0)
+    medians = (
+        keyed.where(priced)
+        .groupBy(PERIOD, ITEM)
+        .agg(F.percentile_approx(price, 0.5, accuracy).alias("median_price"))
+    )
+    return (
+        keyed.join(medians, [PERIOD, ITEM], "left")
+        .groupBy(PERIOD, ITEM)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(priced).alias("priced_lines"),
+            F.min(F.when(priced, price)).alias("min_price"),
+            F.max(F.when(priced, price)).alias("max_price"),
+            F.first("median_price", ignorenulls=True).alias("median_price"),
+            F.count_if(priced & (price > F.col("median_price") * F.lit(outlier_factor))).alias("outlier_lines"),
+        )
+    )

@@ -43,3 +43,14 @@ def forecast_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFra
         M.rmse("label", "prediction").alias("rmse_model"),
         M.rmse("label", "lag1").alias("rmse_naive"),
     )
+
+
+def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready rows: every panel cell of the training months with its target and lag features."""
+    sales = read_table(spark, tables_dir, SALES)
+    items = read_table(spark, tables_dir, ITEMS)
+    history = sales.where(F.col(PERIOD) <= LAST_HISTORY_PERIOD)
+    totals = M.clipped_totals(history)
+    tables = M.feature_tables(totals, items)
+    cells = M.training_cells(totals, M.FIRST_TRAIN_PERIOD, LAST_HISTORY_PERIOD)
+    return M.with_features(cells, tables).select(PERIOD, SHOP, ITEM, "label", *M.FEATURES)

@@ -159,3 +159,23 @@ WITH t AS (SELECT shop_id, item_id, coalesce(sum({_UNITS}), 0.0) AS c FROM daily
 SELECT s.ID, coalesce(least(greatest(t.c, 0.0), 20.0), 0.0) AS item_cnt_month
 FROM scoring_set s LEFT JOIN t ON s.shop_id = t.shop_id AND s.item_id = t.item_id
 """
+
+
+def monthly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units, revenue, active shops and items and sold cells per month."""
+    return R.monthly_overview(read_table(spark, tables_dir, SALES))
+
+
+def item_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price range, median and outlying prices per item per month."""
+    return R.item_price_profile(read_table(spark, tables_dir, SALES))
+
+
+MONTHLY_OVERVIEW_SQL = f"""
+SELECT date_block_num, count(*) AS lines, coalesce(sum({_UNITS}), 0.0) AS units,
+       coalesce(sum({_REVENUE}), 0.0) AS revenue, count(DISTINCT shop_id) AS shops,
+       count(DISTINCT item_id) AS items,
+       count(DISTINCT CASE WHEN shop_id IS NOT NULL AND item_id IS NOT NULL THEN (shop_id, item_id) END)
+           AS sold_cells
+FROM daily_sales WHERE date_block_num IS NOT NULL GROUP BY date_block_num
+"""

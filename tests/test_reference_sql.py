@@ -57,6 +57,7 @@ CASES = [
     (R.late_rows_report, R.LATE_ROWS_REPORT_SQL),
     (R.resent_lines, R.RESENT_LINES_SQL),
     (R.naive_forecast, R.NAIVE_FORECAST_SQL),
+    (R.monthly_overview, R.MONTHLY_OVERVIEW_SQL),
     (S.training_panel, S.TRAINING_PANEL_SQL),
     (S.panel_period_refresh, S.PANEL_PERIOD_REFRESH_SQL),
     (S.monthly_totals_upsert, S.MONTHLY_TOTALS_UPSERT_SQL),
