@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrid.operators import panel as P
 from shopgrid.operators import reports as R
 from shopgrid.sources.tables import SALES, SCORING, read_table
+from shopgrid.storage import materialize
 
 # Span of periods kept by the period filter job: the last four months of history.
 FILTER_FIRST_PERIOD = 30
@@ -43,8 +44,13 @@ def active_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active shops x active items, period by period."""
-    return P.period_grid(_sales(spark, tables_dir))
+    """Active shops x active items, period by period.
+
+    The feed is reduced to its distinct sold cells and stored once; sizing and both grid sides
+    then read that small set instead of the feed.
+    """
+    cells = P.with_keys(_sales(spark, tables_dir).select(*P.CELL_KEYS)).distinct()
+    return P.period_grid(materialize(cells))
 
 
 def attach_target(spark: SparkSession, tables_dir: str) -> DataFrame:
