@@ -249,3 +249,56 @@ CASE WHEN {' OR '.join(_missing_sql(c) for c in _SALES_NUMERIC)} THEN 'missing'
 QUARANTINE_SALES_SQL = f"SELECT * FROM (SELECT *, {_REASON} AS reason FROM daily_sales) WHERE reason IS NOT NULL"
 
 CLEAN_SALES_SQL = f"SELECT DISTINCT * EXCLUDE (reason) FROM (SELECT *, {_REASON} AS reason FROM daily_sales) WHERE reason IS NULL"
+
+# Spark SQL type name of each DuckDB column type found in the tables.
+_SPARK_TYPE = """CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'FLOAT' THEN 'float' WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint'
+    WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'VARCHAR' THEN 'string'
+    WHEN 'BOOLEAN' THEN 'boolean' END"""
+_DECLARED = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS expected_type, {i} AS pos" for i, (c, t) in enumerate(
+        [("date_block_num", "int"), ("shop_id", "bigint"), ("item_id", "bigint"), ("item_price", "double"),
+         ("item_cnt_day", "double")]
+    )
+)
+_STORED = f"""SELECT column_name, {_SPARK_TYPE} AS actual_type FROM information_schema.columns
+    WHERE table_name = 'daily_sales'"""
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+SELECT d.column_name, EXISTS (SELECT 1 FROM ({_STORED}) s WHERE lower(s.column_name) = lower(d.column_name))
+       AS present
+FROM ({_DECLARED}) d
+"""
+
+CHECK_COLUMN_TYPES_SQL = f"""
+SELECT d.column_name, d.expected_type, s.actual_type, coalesce(s.actual_type = d.expected_type, false) AS matches
+FROM ({_DECLARED}) d LEFT JOIN ({_STORED}) s ON lower(s.column_name) = lower(d.column_name)
+"""
+
+
+def _contract_rows_sql(table: str, columns: tuple[str, ...], numeric: tuple[str, ...]) -> str:
+    parts = []
+    for c in columns:
+        bounds = (
+            f"(SELECT CAST(min({_present_sql(c)}) AS DOUBLE) FROM {table}) AS min_value, "
+            f"(SELECT CAST(max({_present_sql(c)}) AS DOUBLE) FROM {table}) AS max_value"
+            if c in numeric
+            else "CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"(SELECT {_SPARK_TYPE} FROM information_schema.columns WHERE table_name = '{table}' "
+            f"AND column_name = '{c}') AS data_type, {bounds}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_NUMERIC = {
+    "daily_sales": _SALES_NUMERIC,
+    "scoring_set": ("ID", "shop_id", "item_id"),
+    "shop_directory": ("shop_id",),
+    "item_catalog": ("item_id", "item_category_id"),
+    "item_categories": ("item_category_id",),
+}
+
+INFER_CONTRACT_SQL = " UNION ALL ".join(_contract_rows_sql(t, cols, _NUMERIC[t]) for t, cols in _TABLE_COLUMNS.items())

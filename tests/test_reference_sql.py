@@ -14,6 +14,9 @@ from tests.frames import assert_same_rows, duckdb_frame
 
 CASES = [
     (Q.column_bounds, Q.COLUMN_BOUNDS_SQL),
+    (Q.check_required_columns, Q.CHECK_REQUIRED_COLUMNS_SQL),
+    (Q.check_column_types, Q.CHECK_COLUMN_TYPES_SQL),
+    (Q.infer_contract, Q.INFER_CONTRACT_SQL),
     (Q.check_value_ranges, Q.CHECK_VALUE_RANGES_SQL),
     (Q.check_non_negative, Q.CHECK_NON_NEGATIVE_SQL),
     (Q.check_duplicate_rows, Q.CHECK_DUPLICATE_ROWS_SQL),
