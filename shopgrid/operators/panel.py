@@ -274,6 +274,11 @@ def dense_monthly_panel(sales: DataFrame, clip_range: tuple[float, float] | None
     return panel.select(PERIOD, SHOP, ITEM, TARGET)
 
 
+def tag_period(df: DataFrame, period_value: int = SCORING_PERIOD, period: str = PERIOD) -> DataFrame:
+    """Stamps every row with ``period_value``, by default the period after history."""
+    return df.withColumn(period, F.lit(period_value).cast("int"))
+
+
 def append_scoring_rows(
     panel: DataFrame, scoring: DataFrame, period_value: int = SCORING_PERIOD, fill: float = 0.0
 ) -> DataFrame:

@@ -190,3 +190,19 @@ SELECT date_block_num, count(*) AS cells,
        sum(least(greatest(coalesce(item_cnt_month, 0.0), 0.0), 20.0)) AS clipped_units
 FROM ({ATTACH_TARGET_SQL}) GROUP BY date_block_num
 """
+
+
+def tag_scoring_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests stamped with the forecast period, request id kept."""
+    scoring = read_table(spark, tables_dir, SCORING)
+    return P.tag_period(scoring).select("ID", P.SHOP, P.ITEM, P.PERIOD)
+
+
+def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests as panel keys: stamped with the forecast period, request id dropped."""
+    scoring = P.tag_period(read_table(spark, tables_dir, SCORING))
+    return scoring.drop("ID").select(P.PERIOD, P.SHOP, P.ITEM)
+
+
+TAG_SCORING_PERIOD_SQL = "SELECT ID, shop_id, item_id, 34 AS date_block_num FROM scoring_set"
+DROP_COLUMNS_SQL = "SELECT 34 AS date_block_num, shop_id, item_id FROM scoring_set"

@@ -15,7 +15,7 @@ from shopgrid.contract import LAST_HISTORY_PERIOD, PERIOD, SALES_CONTRACT, SALES
 from shopgrid.operators import profile as T
 from shopgrid.operators import reports as R
 from shopgrid.operators import validate as V
-from shopgrid.sources.tables import SALES, TABLES, read_table
+from shopgrid.sources.tables import SALES, SCHEMAS, TABLES, read_table
 from shopgrid.storage import new_run_dir, write_table
 
 
@@ -302,3 +302,67 @@ _NUMERIC = {
 }
 
 INFER_CONTRACT_SQL = " UNION ALL ".join(_contract_rows_sql(t, cols, _NUMERIC[t]) for t, cols in _TABLE_COLUMNS.items())
+
+
+def _narrowing_report(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...]) -> DataFrame:
+    rows = []
+    for name in TABLES:
+        plan = T.narrowing_plan(read_table(spark, tables_dir, name))
+        rows += [
+            (name, p.column_name.lower(), p.old_type, p.new_type, p.bytes_before, p.bytes_after)
+            for p in plan
+            if p.old_type in kinds
+        ]
+    return spark.createDataFrame(
+        rows,
+        "table_name string, column_name string, old_type string, new_type string, "
+        "bytes_before bigint, bytes_after bigint",
+    )
+
+
+def narrow_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrowest integer type of each integer column of the five tables, with storage sizes."""
+    return _narrowing_report(spark, tables_dir, ("tinyint", "smallint", "int", "bigint"))
+
+
+def narrow_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """float or double for each floating column of the five tables, with storage sizes."""
+    return _narrowing_report(spark, tables_dir, ("float", "double"))
+
+
+def validate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table against its declared schema: columns, types, negative numbers, missing values, repeats."""
+    parts = []
+    for name in TABLES:
+        df = read_table(spark, tables_dir, name)
+        declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields}
+        contract = Contract(column_types=declared, value_ranges={}, check_non_negative=True)
+        report = V.validation_report(df, contract, ("required", "type", "non_negative", "missing", "duplicate"))
+        parts.append(report.select(F.lit(name).alias("table_name"), "rule", "column_name", "violations"))
+    return _union(parts)
+
+
+_SCHEMA_COLUMNS = {
+    "daily_sales": (_SALES_ALL, _SALES_NUMERIC),
+    "scoring_set": (("ID", "shop_id", "item_id"), ("ID", "shop_id", "item_id")),
+    "shop_directory": (("shop_id", "shop_name"), ("shop_id",)),
+    "item_catalog": (("item_id", "item_name", "item_category_id"), ("item_id", "item_category_id")),
+    "item_categories": (("item_category_id", "item_category_name"), ("item_category_id",)),
+}
+
+
+def _table_rules_sql(table: str) -> str:
+    columns, numeric = _SCHEMA_COLUMNS[table]
+    parts = [f"SELECT '{table}' AS table_name, '{r}' AS rule, '{c}' AS column_name, CAST(0 AS BIGINT) AS violations"
+             for r in ("required", "type") for c in columns]
+    parts += [f"SELECT '{table}', 'non_negative', '{c}', count(*) FILTER (WHERE {c} < 0) FROM {table}" for c in numeric]
+    parts += [f"SELECT '{table}', 'missing', '{c}', count(*) FILTER (WHERE {_missing_sql(c)}) FROM {table}"
+              for c in columns]
+    parts.append(
+        f"SELECT '{table}', 'duplicate', NULL, (SELECT count(*) FROM {table}) - "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+    )
+    return " UNION ALL ".join(parts)
+
+
+VALIDATE_TABLE_SQL = " UNION ALL ".join(_table_rules_sql(t) for t in _SCHEMA_COLUMNS)

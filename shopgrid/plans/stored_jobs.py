@@ -119,8 +119,7 @@ def build_training_panel(
     write_table(V.validation_report(sales, contract), posixpath.join(out_dir, "validation"))
 
     history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
-    panel = P.append_scoring_rows(P.dense_monthly_panel(history), scoring)
-    panel = training_panel_attributes(panel, shops, items, categories)
+    panel = training_columns(sales, scoring, shops, items, categories)
 
     seen_shops = P.with_keys(history.select(*CELL_KEYS)).select(SHOP).unionByName(scoring.select(SHOP))
     codes_path = posixpath.join(out_dir, "shop_codes")
@@ -146,6 +145,24 @@ def training_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def training_columns(
+    sales: DataFrame, scoring: DataFrame, shops: DataFrame, items: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """The panel with scoring rows and attributes, projected to the eight training columns.
+
+    Shop ids are still raw here; ``build_training_panel`` replaces them by their codes.
+    """
+    history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
+    panel = P.append_scoring_rows(P.dense_monthly_panel(history), scoring)
+    return P.select_features(training_panel_attributes(panel, shops, items, categories), TRAINING_COLUMNS)
+
+
+def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight training columns of the panel with scoring rows, before shop ids are encoded."""
+    tables = {name: read_table(spark, tables_dir, name) for name in TABLES}
+    return training_columns(tables[SALES], tables[SCORING], tables[SHOPS], tables[ITEMS], tables[CATEGORIES])
+
+
 def store_panel(sales: DataFrame, panel_path: str) -> None:
     """Writes the dense panel partitioned by period, replacing the partitions it has rows for."""
     overwrite_partitions(P.dense_monthly_panel(sales), panel_path, (PERIOD,))
@@ -259,7 +276,7 @@ def _panel_sql_over(source: str) -> str:
     return DENSE_MONTHLY_PANEL_SQL.replace("FROM daily_sales", f"FROM {source}")
 
 
-def _training_panel_sql() -> str:
+def _training_panel_sql(encoded: bool = True) -> str:
     from shopgrid.plans.dimension_jobs import DERIVE_CITY_SQL, SPLIT_CATEGORY_SQL
 
     return f"""
@@ -271,7 +288,7 @@ cities AS ({DERIVE_CITY_SQL}),
 codes AS ({SPLIT_CATEGORY_SQL}),
 shop_codes AS (SELECT shop_id, CAST(row_number() OVER (ORDER BY shop_id) - 1 AS INTEGER) AS code
                FROM (SELECT DISTINCT shop_id FROM appended WHERE shop_id IS NOT NULL))
-SELECT a.date_block_num, d.code AS shop_id, a.item_cnt_month, a.item_id, c.city_id, i.item_category_id,
+SELECT a.date_block_num, {"d.code" if encoded else "a.shop_id"} AS shop_id, a.item_cnt_month, a.item_id, c.city_id, i.item_category_id,
        k.main_category_id, k.minor_category_id
 FROM appended a
 LEFT JOIN shop_codes d ON a.shop_id = d.shop_id
@@ -282,6 +299,7 @@ LEFT JOIN codes k ON i.item_category_id = k.item_category_id
 
 
 TRAINING_PANEL_SQL = _training_panel_sql()
+SELECT_FEATURES_SQL = _training_panel_sql(encoded=False)
 
 PANEL_PERIOD_REFRESH_SQL = _panel_sql_over("(SELECT * FROM daily_sales WHERE date_block_num = 33)")
 

@@ -123,3 +123,13 @@ def test_narrowing_changes_no_value(spark, tiny_dir):
 def test_sales_contract_defaults():
     assert SALES_CONTRACT.non_negative_enabled
     assert SALES_CONTRACT.value_ranges["item_price"] == (0.07, 42980.0)
+
+
+def test_integer_and_float_reports_split_the_table_report(spark, tiny_dir):
+    from shopgrid.plans import quality_jobs as Q
+
+    whole = {tuple(r) for r in Q.narrow_table(spark, tiny_dir).collect()}
+    integers = {tuple(r) for r in Q.narrow_integers(spark, tiny_dir).collect()}
+    floats = {tuple(r) for r in Q.narrow_floats(spark, tiny_dir).collect()}
+    assert integers | floats == whole and not integers & floats
+    assert {r[2] for r in floats} <= {"float", "double"}

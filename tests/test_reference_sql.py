@@ -21,6 +21,7 @@ CASES = [
     (Q.check_non_negative, Q.CHECK_NON_NEGATIVE_SQL),
     (Q.check_duplicate_rows, Q.CHECK_DUPLICATE_ROWS_SQL),
     (Q.check_missing_values, Q.CHECK_MISSING_VALUES_SQL),
+    (Q.validate_table, Q.VALIDATE_TABLE_SQL),
     (Q.validate_sales, Q.VALIDATE_SALES_SQL),
     (Q.validate_new_month, Q.VALIDATE_NEW_MONTH_SQL),
     (Q.quarantine_sales, Q.QUARANTINE_SALES_SQL),
@@ -35,6 +36,8 @@ CASES = [
     (P.fill_missing, P.FILL_MISSING_SQL),
     (P.clip_target, P.CLIP_TARGET_SQL),
     (P.dense_monthly_panel, P.DENSE_MONTHLY_PANEL_SQL),
+    (P.tag_scoring_period, P.TAG_SCORING_PERIOD_SQL),
+    (P.drop_columns, P.DROP_COLUMNS_SQL),
     (P.append_scoring_rows, P.APPEND_SCORING_ROWS_SQL),
     (P.grid_size_by_period, P.GRID_SIZE_BY_PERIOD_SQL),
     (P.panel_audit, P.PANEL_AUDIT_SQL),
@@ -61,6 +64,7 @@ CASES = [
     (R.resent_lines, R.RESENT_LINES_SQL),
     (R.naive_forecast, R.NAIVE_FORECAST_SQL),
     (R.monthly_overview, R.MONTHLY_OVERVIEW_SQL),
+    (S.select_features, S.SELECT_FEATURES_SQL),
     (S.training_panel, S.TRAINING_PANEL_SQL),
     (S.panel_period_refresh, S.PANEL_PERIOD_REFRESH_SQL),
     (S.monthly_totals_upsert, S.MONTHLY_TOTALS_UPSERT_SQL),
