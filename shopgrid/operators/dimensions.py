@@ -46,13 +46,17 @@ def shop_alias_map(shops: DataFrame, name: str = "shop_name", key: str = SHOP) -
     )
 
 
-def merge_shop_aliases(sales: DataFrame, alias_map: DataFrame, key: str = SHOP) -> DataFrame:
-    """Sales with each shop id replaced by its canonical id; ids not in the map stay."""
+def merge_shop_aliases(totals: DataFrame, alias_map: DataFrame, key: str = SHOP) -> DataFrame:
+    """Rows with each shop id replaced by its canonical id; ids not in the map stay.
+
+    Meant for monthly totals rather than raw lines: after the roll-up a shop contributes one row
+    per sold cell, so the lookup join does not meet a hot shop's lines one by one.
+    """
     mapping = broadcast_if_small(alias_map.select(key, "canonical_shop_id").distinct())
     return (
-        sales.join(mapping, key, "left")
+        totals.join(mapping, key, "left")
         .withColumn(key, F.coalesce("canonical_shop_id", key))
-        .select(*sales.columns)
+        .select(*totals.columns)
     )
 
 

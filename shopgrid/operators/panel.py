@@ -300,6 +300,18 @@ def sort_panel(panel: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame
     return panel.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
+def rename_columns(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Renames columns by an old -> new mapping; fails on an absent old name or a clash."""
+    absent = [n for n in names if n not in df.columns]
+    if absent:
+        raise KeyError(f"columns not in table: {absent}")
+    kept = [c for c in df.columns if c not in names]
+    clash = [n for n in names.values() if n in kept]
+    if clash:
+        raise ValueError(f"new names already used: {clash}")
+    return df.withColumnsRenamed(names)
+
+
 def select_features(df: DataFrame, names: list[str]) -> DataFrame:
     """Ordered projection that fails on an absent name."""
     absent = [n for n in names if n not in df.columns]

@@ -272,27 +272,30 @@ def item_price_profile(
     """Per (period, item): lines, priced lines, price range, median and outlying prices.
 
     A priced line has a price that is present and above 0. The median is a percentile sketch
-    (bounded memory per group, so a hot item never gathers its lines in one task); outliers are
-    priced lines above ``outlier_factor`` times that median, which flags the six-figure typing
-    errors of the feed. The median table is joined back on (period, item).
+    (bounded memory per group, merged across tasks); outliers are priced lines above
+    ``outlier_factor`` times that median, which flags the six-figure typing errors of the feed.
+    Lines are first reduced to a price histogram per (period, item), so the join with the medians
+    meets one row per distinct price: a hot item with millions of lines contributes only its
+    distinct prices.
     """
-    keyed = with_keys(sales, (PERIOD, ITEM))
-    price = masked(PRICE)
-    priced = price.isNotNull() & (price > 0)
+    keyed = with_keys(sales, (PERIOD, ITEM)).withColumn("_price", masked(PRICE))
+    priced = F.col("_price").isNotNull() & (F.col("_price") > 0)
     medians = (
         keyed.where(priced)
         .groupBy(PERIOD, ITEM)
-        .agg(F.percentile_approx(price, 0.5, accuracy).alias("median_price"))
+        .agg(F.percentile_approx("_price", 0.5, accuracy).alias("median_price"))
     )
+    histogram = keyed.groupBy(PERIOD, ITEM, "_price").agg(F.count("*").alias("_n"))
+    outlier = priced & (F.col("_price") > F.col("median_price") * F.lit(outlier_factor))
     return (
-        keyed.join(medians, [PERIOD, ITEM], "left")
+        histogram.join(medians, [PERIOD, ITEM], "left")
         .groupBy(PERIOD, ITEM)
         .agg(
-            F.count("*").alias("lines"),
-            F.count_if(priced).alias("priced_lines"),
-            F.min(F.when(priced, price)).alias("min_price"),
-            F.max(F.when(priced, price)).alias("max_price"),
+            F.sum("_n").cast("bigint").alias("lines"),
+            F.coalesce(F.sum(F.when(priced, F.col("_n"))), F.lit(0)).cast("bigint").alias("priced_lines"),
+            F.min(F.when(priced, F.col("_price"))).alias("min_price"),
+            F.max(F.when(priced, F.col("_price"))).alias("max_price"),
             F.first("median_price", ignorenulls=True).alias("median_price"),
-            F.count_if(priced & (price > F.col("median_price") * F.lit(outlier_factor))).alias("outlier_lines"),
+            F.coalesce(F.sum(F.when(outlier, F.col("_n"))), F.lit(0)).cast("bigint").alias("outlier_lines"),
         )
     )

@@ -31,10 +31,15 @@ def shop_alias_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_shop_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly units per (period, shop, item) after merging shop aliases."""
+    """Monthly units per (period, shop, item) after merging shop aliases.
+
+    Lines are rolled up first, shop ids are then mapped on the much smaller totals, and cells
+    that now share a canonical shop are summed again.
+    """
     sales = read_table(spark, tables_dir, SALES)
     aliases = D.shop_alias_map(read_table(spark, tables_dir, SHOPS))
-    return P.monthly_rollup(D.merge_shop_aliases(sales, aliases))
+    merged = D.merge_shop_aliases(P.monthly_rollup(sales), aliases)
+    return merged.groupBy(*P.CELL_KEYS).agg(F.sum(P.TARGET).alias(P.TARGET))
 
 
 def _appended(spark: SparkSession, tables_dir: str) -> DataFrame:

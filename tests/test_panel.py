@@ -161,3 +161,16 @@ def test_panel_plan_has_no_product_python_or_grid_shuffle(spark, tiny_dir):
         assert forbidden not in plan
     # The generated grid is aggregated where it is generated: no exchange on the full cell key.
     assert not re.search(r"hashpartitioning\(date_block_num#\d+, shop_id#\d+L?, item_id#\d+L?", plan)
+
+
+def test_rename_checks_names(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2.0)], "a int, b double")
+    assert P.rename_columns(df, {"b": "item_cnt_month"}).columns == ["a", "item_cnt_month"]
+    with pytest.raises(KeyError):
+        P.rename_columns(df, {"c": "d"})
+    with pytest.raises(ValueError):
+        P.rename_columns(df, {"b": "a"})
+    with pytest.raises(KeyError):
+        P.select_features(df, ["a", "missing"])
