@@ -366,3 +366,48 @@ def _table_rules_sql(table: str) -> str:
 
 
 VALIDATE_TABLE_SQL = " UNION ALL ".join(_table_rules_sql(t) for t in _SCHEMA_COLUMNS)
+
+# Byte width of each narrowable Spark SQL type.
+_WIDTH = "CASE {t} WHEN 'tinyint' THEN 1 WHEN 'smallint' THEN 2 WHEN 'int' THEN 4 WHEN 'bigint' THEN 8 " \
+         "WHEN 'float' THEN 4 WHEN 'double' THEN 8 END"
+
+
+def _narrow_column_sql(table: str, column: str) -> str:
+    stored = (
+        f"(SELECT {_SPARK_TYPE} FROM information_schema.columns "
+        f"WHERE table_name = '{table}' AND column_name = '{column}')"
+    )
+    present = f"NOT ({column} IS NULL OR (typeof({column}) IN ('FLOAT', 'DOUBLE') AND isnan({column})))"
+    inexact = (
+        f"{present} AND (isinf(CAST({column} AS DOUBLE)) OR "
+        f"TRY_CAST(TRY_CAST({column} AS FLOAT) AS DOUBLE) IS DISTINCT FROM CAST({column} AS DOUBLE))"
+    )
+    return f"""
+SELECT '{table}' AS table_name, lower('{column}') AS column_name, old_type,
+       CASE WHEN old_type IN ('float', 'double') THEN
+                CASE WHEN present > 0 AND inexact = 0 THEN 'float' ELSE 'double' END
+            WHEN old_type = 'tinyint' OR lo IS NULL THEN old_type
+            WHEN lo > -128 AND hi < 127 THEN 'tinyint'
+            WHEN lo > -32768 AND hi < 32767 THEN 'smallint'
+            WHEN lo > -2147483648 AND hi < 2147483647 THEN 'int'
+            ELSE 'bigint' END AS new_type,
+       n AS rows
+FROM (SELECT {stored} AS old_type, count(*) AS n,
+             min(CASE WHEN {present} THEN {column} END) AS lo, max(CASE WHEN {present} THEN {column} END) AS hi,
+             count(*) FILTER (WHERE {present}) AS present, count(*) FILTER (WHERE {inexact}) AS inexact
+      FROM {table})"""
+
+
+def _narrowing_sql(kinds: tuple[str, ...]) -> str:
+    parts = " UNION ALL ".join(_narrow_column_sql(t, c) for t, (_, numeric) in _SCHEMA_COLUMNS.items() for c in numeric)
+    kinds_sql = ", ".join(f"'{k}'" for k in kinds)
+    return f"""
+SELECT table_name, column_name, old_type, new_type,
+       CAST(rows * ({_WIDTH.format(t="old_type")}) AS BIGINT) AS bytes_before,
+       CAST(rows * ({_WIDTH.format(t="new_type")}) AS BIGINT) AS bytes_after
+FROM ({parts}) WHERE old_type IN ({kinds_sql})"""
+
+
+NARROW_TABLE_SQL = _narrowing_sql(("tinyint", "smallint", "int", "bigint", "float", "double"))
+NARROW_INTEGERS_SQL = _narrowing_sql(("tinyint", "smallint", "int", "bigint"))
+NARROW_FLOATS_SQL = _narrowing_sql(("float", "double"))

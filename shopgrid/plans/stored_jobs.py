@@ -251,7 +251,8 @@ def ingest_sources(
 
     ``sources`` maps table names (``daily_sales``, ``scoring_set``, ``shop_directory``,
     ``item_catalog``, ``item_categories``) to file paths. Each table is written as Parquet under
-    ``out_dir``; the sales table is partitioned by period. Returns the narrowing report.
+    ``out_dir``; the sales table is partitioned by period. Returns the narrowing report, with
+    column names in lower case.
     """
     report = []
     for name, path in sources.items():
@@ -259,7 +260,7 @@ def ingest_sources(
         narrowed, plan = T_.narrow_table(df)
         partition = (PERIOD,) if name == SALES else ()
         write_table(narrowed, posixpath.join(out_dir, name), partition)
-        report += [(name, p.column_name, p.old_type, p.new_type, p.bytes_before, p.bytes_after) for p in plan]
+        report += [(name, p.column_name.lower(), p.old_type, p.new_type, p.bytes_before, p.bytes_after) for p in plan]
     return spark.createDataFrame(
         report,
         "table_name string, column_name string, old_type string, new_type string, "

@@ -14,6 +14,9 @@ from tests.frames import assert_same_rows, duckdb_frame
 
 CASES = [
     (Q.column_bounds, Q.COLUMN_BOUNDS_SQL),
+    (Q.narrow_table, Q.NARROW_TABLE_SQL),
+    (Q.narrow_integers, Q.NARROW_INTEGERS_SQL),
+    (Q.narrow_floats, Q.NARROW_FLOATS_SQL),
     (Q.check_required_columns, Q.CHECK_REQUIRED_COLUMNS_SQL),
     (Q.check_column_types, Q.CHECK_COLUMN_TYPES_SQL),
     (Q.infer_contract, Q.INFER_CONTRACT_SQL),
