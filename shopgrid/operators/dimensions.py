@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import SHOP
 from shopgrid.functions.text import city_of, normalized_shop_name, split_category_name
 from shopgrid.operators.encode import apply_dictionary, build_dictionary
-
-# A dimension side is broadcast to the fact rows only while it has at most this many rows.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first; otherwise a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+from shopgrid.operators.joins import broadcast_if_small
 
 
 def derive_city(shops: DataFrame, name: str = "shop_name", key: str = SHOP) -> DataFrame:

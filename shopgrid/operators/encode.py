@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.storage import materialize
 
 
@@ -51,7 +52,7 @@ def apply_dictionary(
 
     With ``replace`` the value column is replaced by its code, keeping its position.
     """
-    coded = df.join(dictionary.select(column, code), column, "left")
+    coded = df.join(broadcast_if_small(dictionary.select(column, code)), column, "left")
     if not replace:
         return coded.select(*df.columns, code)
     return coded.select(*[F.col(code).alias(column) if c == column else F.col(c) for c in df.columns])

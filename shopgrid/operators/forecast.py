@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.contract import ITEM, PERIOD, SHOP, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked
-from shopgrid.operators.dimensions import broadcast_if_small
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.operators.panel import grid_with_totals, with_keys
 from shopgrid.storage import materialize
 

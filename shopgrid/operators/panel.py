@@ -28,6 +28,7 @@ from shopgrid.contract import (
     UNITS,
 )
 from shopgrid.functions.columns import clip, masked, missing, sum_present
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.storage import materialize
 
 # The shop side of the grid is broadcast while it has at most this many (period, shop) rows.
@@ -165,7 +166,10 @@ def _grid_plan(cells: DataFrame, period: str, shop: str, item: str, broadcast_ro
 
 
 def _blocked_grid(shops: DataFrame, items: DataFrame, tasks: int, period: str, shop: str, item: str) -> DataFrame:
-    """Both sides hashed into blocks and repeated once per block of the other side."""
+    """Both sides hashed into blocks and repeated once per block of the other side.
+
+    Columns other than the keys ride along with their side.
+    """
     shop_blocks = max(1, math.isqrt(tasks))
     item_blocks = max(1, math.ceil(tasks / shop_blocks))
     shop_side = shops.withColumn("_sb", F.pmod(F.xxhash64(shop), F.lit(shop_blocks))).withColumn(
@@ -174,7 +178,8 @@ def _blocked_grid(shops: DataFrame, items: DataFrame, tasks: int, period: str, s
     item_side = items.withColumn("_ib", F.pmod(F.xxhash64(item), F.lit(item_blocks))).withColumn(
         "_sb", F.explode(F.sequence(F.lit(0), F.lit(shop_blocks - 1)))
     )
-    return item_side.join(shop_side, [period, "_sb", "_ib"]).select(period, shop, item)
+    extra = [c for c in shops.columns if c not in (period, shop)] + [c for c in items.columns if c not in (period, item)]
+    return item_side.join(shop_side, [period, "_sb", "_ib"]).select(period, shop, item, *extra)
 
 
 def period_grid(
@@ -211,6 +216,8 @@ def grid_with_totals(
     item: str = ITEM,
     broadcast_rows: int = GRID_BROADCAST_ROWS,
     rows_per_task: int = GRID_ROWS_PER_TASK,
+    shop_attributes: DataFrame | None = None,
+    item_attributes: DataFrame | None = None,
 ) -> DataFrame:
     """The period grid of ``totals`` (one row per sold cell) with their measures; null where unsold.
 
@@ -219,21 +226,33 @@ def grid_with_totals(
     grouping on the cell. The grouping's clustering is already satisfied, so the grid, the largest
     data set of the job, is aggregated in the task that generated it and never shuffled. Beyond
     the broadcast limit the block grid is left-joined to the totals.
+
+    ``shop_attributes`` (keyed by shop) and ``item_attributes`` (keyed by item) are looked up on
+    the grid's two sides before the grid is generated, so no lookup ever runs at grid size. Keys
+    are expected to be unique in them; a cell keeps one row.
     """
     shops, items, plan = _grid_plan(totals, period, shop, item, broadcast_rows, rows_per_task)
+    if shop_attributes is not None:
+        shops = shops.join(broadcast_if_small(shop_attributes), shop, "left")
+    if item_attributes is not None:
+        items = items.join(item_attributes, item, "left")
     keys = [period, shop, item]
+    attributes = [c for c in shops.columns if c not in keys] + [c for c in items.columns if c not in keys]
     if not plan.broadcast_shops:
         grid = _blocked_grid(shops, items, plan.tasks, period, shop, item)
         return grid.join(totals.select(*keys, *measures), keys, "left")
     types = {f.name: f.dataType for f in totals.schema.fields}
+    side_types = {f.name: f.dataType for f in [*shops.schema.fields, *items.schema.fields]}
     grid = (
         items.repartition(plan.tasks, period, item)
         .join(F.broadcast(shops), period)
-        .select(*keys, *[F.lit(None).cast(types[m]).alias(m) for m in measures])
+        .select(*keys, *attributes, *[F.lit(None).cast(types[m]).alias(m) for m in measures])
+    )
+    sold = totals.repartition(plan.tasks, period, item).select(
+        *keys, *[F.lit(None).cast(side_types[a]).alias(a) for a in attributes], *measures
     )
-    sold = totals.repartition(plan.tasks, period, item).select(*keys, *measures)
-    # Each cell has at most one totals row, so max picks its value and ignores the grid's nulls.
-    return grid.unionByName(sold).groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
+    # A cell has one grid row and at most one totals row; max keeps each side's non-null values.
+    return grid.unionByName(sold).groupBy(*keys).agg(*[F.max(c).alias(c) for c in [*attributes, *measures]])
 
 
 def attach_target(grid: DataFrame, totals: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame:
@@ -279,6 +298,16 @@ def tag_period(df: DataFrame, period_value: int = SCORING_PERIOD, period: str =
     return df.withColumn(period, F.lit(period_value).cast("int"))
 
 
+def scoring_rows(scoring: DataFrame, period_value: int = SCORING_PERIOD, fill: float = 0.0) -> DataFrame:
+    """Scoring pairs as panel rows: the forecast period, shop, item and a ``fill`` target; no id."""
+    return scoring.select(
+        F.lit(period_value).cast("int").alias(PERIOD),
+        F.col(SHOP).cast("bigint").alias(SHOP),
+        F.col(ITEM).cast("bigint").alias(ITEM),
+        F.lit(fill).cast("double").alias(TARGET),
+    )
+
+
 def append_scoring_rows(
     panel: DataFrame, scoring: DataFrame, period_value: int = SCORING_PERIOD, fill: float = 0.0
 ) -> DataFrame:
@@ -286,13 +315,7 @@ def append_scoring_rows(
 
     The request id is dropped; pairs, shops and items unseen in history are appended all the same.
     """
-    requests = scoring.select(
-        F.lit(period_value).cast("int").alias(PERIOD),
-        F.col(SHOP).cast("bigint").alias(SHOP),
-        F.col(ITEM).cast("bigint").alias(ITEM),
-        F.lit(fill).cast("double").alias(TARGET),
-    )
-    return panel.unionByName(requests, allowMissingColumns=True)
+    return panel.unionByName(scoring_rows(scoring, period_value, fill), allowMissingColumns=True)
 
 
 def sort_panel(panel: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame:

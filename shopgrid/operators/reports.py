@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, PRICE, SHOP, TARGET, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked, missing
 from shopgrid.functions.text import city_of
-from shopgrid.operators.dimensions import broadcast_if_small
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.operators.panel import dense_monthly_panel, monthly_rollup, with_keys
 
 

@@ -11,6 +11,7 @@ from shopgrid.contract import ITEM, PERIOD, SHOP
 from shopgrid.operators import dimensions as D
 from shopgrid.operators import panel as P
 from shopgrid.operators.encode import apply_dictionary, build_dictionary
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.sources.tables import CATEGORIES, ITEMS, SALES, SCORING, SHOPS, read_table
 from shopgrid.storage import new_run_dir, write_table
 
@@ -65,7 +66,7 @@ def enrich_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     items = read_table(spark, tables_dir, ITEMS).select(ITEM, "item_category_id")
     categories = read_table(spark, tables_dir, CATEGORIES).select("item_category_id", "item_category_name")
-    item_attributes = items.join(D.broadcast_if_small(categories), "item_category_id", "left").select(
+    item_attributes = items.join(broadcast_if_small(categories), "item_category_id", "left").select(
         ITEM, "item_category_id", "item_category_name"
     )
     return D.enrich(_appended(spark, tables_dir), item_attributes, ITEM)

@@ -30,6 +30,7 @@ from shopgrid.operators import panel as P
 from shopgrid.operators import profile as T_
 from shopgrid.operators import validate as V
 from shopgrid.operators.encode import apply_dictionary, build_dictionary
+from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.sources.csv import read_csv
 from shopgrid.sources.tables import CATEGORIES, ITEMS, SALES, SCHEMAS, SCORING, SHOPS, TABLES, read_table
 from shopgrid.storage import (
@@ -78,23 +79,19 @@ UPSERT_CUTOFF = dt.datetime(2023, 6, 1)
 REFRESH_PERIOD = LAST_HISTORY_PERIOD
 
 
-def training_panel_attributes(
-    panel: DataFrame, shops: DataFrame, items: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Adds city_id, item_category_id, main_category_id and minor_category_id by left lookups.
+def attribute_tables(shops: DataFrame, items: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(shop_id, city_id) and (item_id, item_category_id, main_category_id, minor_category_id).
 
-    Items are joined to their category codes first (both dimension-sized), so the panel takes
-    one item lookup and one shop lookup.
+    Items are joined to their category codes first; both are dimension-sized.
     """
     cities = D.derive_city(shops).select(SHOP, "city_id")
     codes = D.split_category(categories).select("item_category_id", "main_category_id", "minor_category_id")
     item_attributes = (
         items.select(ITEM, "item_category_id")
-        .join(D.broadcast_if_small(codes), "item_category_id", "left")
+        .join(broadcast_if_small(codes), "item_category_id", "left")
         .select(ITEM, "item_category_id", "main_category_id", "minor_category_id")
     )
-    with_city = D.enrich(panel, cities, SHOP)
-    return D.enrich(with_city, item_attributes, ITEM)
+    return cities, item_attributes
 
 
 def build_training_panel(
@@ -150,11 +147,17 @@ def training_columns(
 ) -> DataFrame:
     """The panel with scoring rows and attributes, projected to the eight training columns.
 
-    Shop ids are still raw here; ``build_training_panel`` replaces them by their codes.
+    City and category codes are looked up on the grid's shop and item sides before the grid is
+    generated, and on the scoring requests separately, so no lookup runs at panel size. Shop ids
+    are still raw here; ``build_training_panel`` replaces them by their codes.
     """
+    cities, item_attributes = attribute_tables(shops, items, categories)
     history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
-    panel = P.append_scoring_rows(P.dense_monthly_panel(history), scoring)
-    return P.select_features(training_panel_attributes(panel, shops, items, categories), TRAINING_COLUMNS)
+    totals = materialize(P.monthly_rollup(history))
+    cells = P.grid_with_totals(totals, shop_attributes=cities, item_attributes=item_attributes)
+    panel = P.clip_target(P.fill_missing(cells))
+    requests = D.enrich(D.enrich(P.scoring_rows(scoring), cities, SHOP), item_attributes, ITEM)
+    return P.select_features(panel, TRAINING_COLUMNS).unionByName(P.select_features(requests, TRAINING_COLUMNS))
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,3 +174,22 @@ def test_rename_checks_names(spark):
         P.rename_columns(df, {"b": "a"})
     with pytest.raises(KeyError):
         P.select_features(df, ["a", "missing"])
+
+
+def test_side_attributes_match_lookups_after_the_grid(spark):
+    rows = [(p, s, i, 1.0, float(s + i)) for p in (0, 1) for s in range(4) for i in range(s, 7, 2)]
+    totals = P.monthly_rollup(sales_rows(spark, rows))
+    shops = spark.createDataFrame([(s, 10 + s) for s in range(3)], "shop_id bigint, city_id int")
+    items = spark.createDataFrame([(i, i % 3) for i in range(6)], "item_id bigint, item_category_id int")
+    expected = sorted(
+        tuple(r)
+        for r in P.grid_with_totals(totals)
+        .join(shops, "shop_id", "left")
+        .join(items, "item_id", "left")
+        .select("date_block_num", "shop_id", "item_id", "city_id", "item_category_id", "item_cnt_month")
+        .collect()
+    )
+    for limit in (P.GRID_BROADCAST_ROWS, 0):
+        got = P.grid_with_totals(totals, broadcast_rows=limit, rows_per_task=5, shop_attributes=shops, item_attributes=items)
+        cols = ["date_block_num", "shop_id", "item_id", "city_id", "item_category_id", "item_cnt_month"]
+        assert sorted(tuple(r) for r in got.select(*cols).collect()) == expected
