@@ -5,13 +5,16 @@ Features of a cell (period p, shop, item) use only periods before p:
 * the pair's clipped units in p-1, p-2 and p-3 (0 when it sold nothing);
 * the item's units, selling shops and lines across all shops in p-1;
 * the shop's units and sold items in p-1, and its category's units per item in p-1;
-* how long ago the item and the pair first sold (-1 when they never sold before p);
+* how long ago the item first sold (-1 when it never sold before p);
 * derived ratios and indicators: the mean of the three lags, the item's units per selling shop,
-  the shop's units per sold item, whether the item or pair is new, whether the pair sold in p-1.
+  the shop's units per sold item, whether the item is new, whether the pair sold in p-1.
 
 Every feature table is an aggregate of the sparse monthly totals keyed by the period it is used
-in, joined to the cells by equi-joins; the three pair lags come from one aggregate over the
-totals shifted by one, two and three months, so the cells meet one pair-level join.
+in. For training, item-level features are looked up on the grid's (period, item) side and
+shop-level ones on its (period, shop) side before the grid is generated, and the pair lags and
+the target are attached to the cells by the grid's co-partitioned union, so building the
+training rows shuffles nothing of panel size. Scoring requests, which are few, take the same
+features by plain joins.
 
 The model is a Spark ML linear regression solved by normal equations: training is one
 distributed aggregate of the feature cross-products, so its cost grows linearly with the panel
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, SHOP, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked
 from shopgrid.operators.joins import broadcast_if_small
-from shopgrid.operators.panel import grid_with_totals, with_keys
+from shopgrid.operators.panel import grid_with_measures, with_keys
 from shopgrid.storage import materialize
 
 LAGS = (1, 2, 3)
@@ -45,12 +48,10 @@ FEATURES = [
     "shop_items_lag1",
     "category_units_per_item_lag1",
     "item_age",
-    "pair_age",
     "lag_mean",
     "item_mean_lag1",
     "shop_mean_lag1",
     "new_item",
-    "new_pair",
     "sold_lag1",
     "lag1_squared",
 ]
@@ -104,7 +105,6 @@ def feature_tables(totals: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
         1,
     )
     item_first = totals.groupBy(ITEM).agg(F.min(PERIOD).alias("_item_first"))
-    pair_first = totals.groupBy(SHOP, ITEM).agg(F.min(PERIOD).alias("_pair_first"))
     return {
         "pair": pair,
         "item": item,
@@ -112,7 +112,6 @@ def feature_tables(totals: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
         "category": category,
         "catalog": catalog,
         "item_first": item_first,
-        "pair_first": pair_first,
     }
 
 
@@ -120,19 +119,9 @@ def _age(first: str) -> Column:
     return F.when(F.col(first) < F.col(PERIOD), F.col(PERIOD) - F.col(first)).otherwise(F.lit(-1))
 
 
-def with_features(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Cells (period, shop, item, ...) with every feature; absent history gives 0 or -1."""
-    out = (
-        cells.join(tables["pair"], [PERIOD, SHOP, ITEM], "left")
-        .join(tables["item"], [PERIOD, ITEM], "left")
-        .join(tables["shop"], [PERIOD, SHOP], "left")
-        .join(tables["catalog"], ITEM, "left")
-        .join(tables["category"], [PERIOD, "item_category_id"], "left")
-        .join(tables["item_first"], ITEM, "left")
-        .join(tables["pair_first"], [SHOP, ITEM], "left")
-        .withColumn("item_age", _age("_item_first"))
-        .withColumn("pair_age", _age("_pair_first"))
-    )
+def _finish(rows: DataFrame) -> DataFrame:
+    """Absent history becomes 0 (or -1 for the age); the derived features are added."""
+    out = rows.withColumn("item_age", _age("_item_first"))
     base = [f for f in FEATURES if f in out.columns]
     out = out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in base})
     derived = {
@@ -140,23 +129,50 @@ def with_features(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         "item_mean_lag1": _ratio("item_units_lag1", "item_shops_lag1"),
         "shop_mean_lag1": _ratio("shop_units_lag1", "shop_items_lag1"),
         "new_item": (F.col("item_age") < 0).cast("double"),
-        "new_pair": (F.col("pair_age") < 0).cast("double"),
         "sold_lag1": (F.col("lag1") > 0).cast("double"),
         "lag1_squared": F.col("lag1") * F.col("lag1"),
     }
-    return out.withColumns(derived).drop("_item_first", "_pair_first")
+    return out.withColumns(derived).drop("_item_first")
+
+
+def with_features(cells: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Cells (period, shop, item, ...) with every feature, by joins; for small sets of cells."""
+    joined = (
+        cells.join(tables["pair"], [PERIOD, SHOP, ITEM], "left")
+        .join(tables["item"], [PERIOD, ITEM], "left")
+        .join(tables["shop"], [PERIOD, SHOP], "left")
+        .join(tables["catalog"], ITEM, "left")
+        .join(tables["category"], [PERIOD, "item_category_id"], "left")
+        .join(tables["item_first"], ITEM, "left")
+    )
+    return _finish(joined)
 
 
 def _ratio(num: str, den: str) -> Column:
     return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
 
 
-def training_cells(totals: DataFrame, first: int, last: int) -> DataFrame:
-    """Dense panel cells of periods first..last with their clipped target (0 when unsold)."""
+def training_rows(totals: DataFrame, tables: dict[str, DataFrame], first: int, last: int) -> DataFrame:
+    """Dense panel cells of periods first..last with their clipped target and every feature.
+
+    Sizing, sides and target come from the totals of the span; the pair lags are restricted to
+    the span before they meet the grid.
+    """
     span = totals.where(F.col(PERIOD).between(first, last))
-    return grid_with_totals(span, ("units",)).select(
-        PERIOD, SHOP, ITEM, F.coalesce("units", F.lit(0.0)).alias("label")
+    label = span.select(PERIOD, SHOP, ITEM, F.col("units").alias("label"))
+    lags = tables["pair"].where(F.col(PERIOD).between(first, last))
+    rows = grid_with_measures(
+        span,
+        [label, lags],
+        shop_lookups=[(tables["shop"], [PERIOD, SHOP])],
+        item_lookups=[
+            (tables["item"], [PERIOD, ITEM]),
+            (tables["catalog"], [ITEM]),
+            (tables["category"], [PERIOD, "item_category_id"]),
+            (tables["item_first"], [ITEM]),
+        ],
     )
+    return _finish(rows.withColumn("label", F.coalesce("label", F.lit(0.0))))
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -180,7 +196,7 @@ def train_model(sales: DataFrame, items: DataFrame, last_train_period: int) -> t
     history = sales.where(F.col(PERIOD) <= last_train_period)
     totals = materialize(clipped_totals(history))
     tables = feature_tables(totals, items)
-    train = materialize(with_features(training_cells(totals, FIRST_TRAIN_PERIOD, last_train_period), tables))
+    train = materialize(training_rows(totals, tables, FIRST_TRAIN_PERIOD, last_train_period))
     return fit(train), tables
 
 

@@ -208,6 +208,74 @@ def period_grid(
     return _blocked_grid(shops, items, plan.tasks, period, shop, item)
 
 
+def grid_with_measures(
+    sizing: DataFrame,
+    measures: list[DataFrame],
+    shop_lookups: list[tuple[DataFrame, list[str]]] = (),
+    item_lookups: list[tuple[DataFrame, list[str]]] = (),
+    period: str = PERIOD,
+    shop: str = SHOP,
+    item: str = ITEM,
+    broadcast_rows: int = GRID_BROADCAST_ROWS,
+    rows_per_task: int = GRID_ROWS_PER_TASK,
+) -> DataFrame:
+    """The period grid of ``sizing`` with cell measures and side attributes attached.
+
+    ``measures`` are tables keyed by (period, shop, item) with unique keys; their columns are
+    null for cells they have no row for, and their rows outside the grid are dropped.
+    ``shop_lookups`` and ``item_lookups`` are (table, join columns) pairs left-joined in order to
+    the grid's (period, shop) and (period, item) sides before the grid is generated, so no lookup
+    runs at grid size.
+
+    With a broadcast shop side, the generated grid and every measure table are hash-partitioned
+    on (period, item) into the same number of tasks and combined by a union and a grouping on the
+    cell. The grouping's clustering is already satisfied, so the grid, the largest data set of the
+    job, is aggregated in the task that generated it and never shuffled. Beyond the broadcast
+    limit the block grid is left-joined to each measure table.
+    """
+    shops, items, plan = _grid_plan(sizing, period, shop, item, broadcast_rows, rows_per_task)
+    for table, on in shop_lookups:
+        shops = shops.join(broadcast_if_small(table), on, "left")
+    for table, on in item_lookups:
+        items = items.join(table, on, "left")
+    keys = [period, shop, item]
+    if not plan.broadcast_shops:
+        grid = _blocked_grid(shops, items, plan.tasks, period, shop, item)
+        for table in measures:
+            grid = grid.join(table, keys, "left")
+        return grid
+    attributes = [c for c in shops.columns if c not in keys] + [c for c in items.columns if c not in keys]
+    types = {f.name: f.dataType for f in [*shops.schema.fields, *items.schema.fields]}
+    for table in measures:
+        types.update({f.name: f.dataType for f in table.schema.fields if f.name not in keys})
+    values = attributes + [c for table in measures for c in table.columns if c not in keys]
+
+    def nulls_except(present: list[str]) -> list:
+        return [F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in values]
+
+    grid = (
+        items.repartition(plan.tasks, period, item)
+        .join(F.broadcast(shops), period)
+        .select(*keys, F.lit(True).alias("_cell"), *nulls_except(attributes))
+    )
+    parts = [grid] + [
+        table.repartition(plan.tasks, period, item).select(
+            *keys, F.lit(None).cast("boolean").alias("_cell"), *nulls_except(table.columns)
+        )
+        for table in measures
+    ]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    # Every value of a cell comes from exactly one input row, so max picks it and skips the nulls.
+    return (
+        combined.groupBy(*keys)
+        .agg(F.max("_cell").alias("_cell"), *[F.max(c).alias(c) for c in values])
+        .where(F.col("_cell"))
+        .drop("_cell")
+    )
+
+
 def grid_with_totals(
     totals: DataFrame,
     measures: tuple[str, ...] = (TARGET,),
@@ -221,38 +289,21 @@ def grid_with_totals(
 ) -> DataFrame:
     """The period grid of ``totals`` (one row per sold cell) with their measures; null where unsold.
 
-    With a broadcast shop side, the generated grid and the totals are both hash-partitioned on
-    (period, item) into the same number of tasks, and the measures are attached by a union and a
-    grouping on the cell. The grouping's clustering is already satisfied, so the grid, the largest
-    data set of the job, is aggregated in the task that generated it and never shuffled. Beyond
-    the broadcast limit the block grid is left-joined to the totals.
-
     ``shop_attributes`` (keyed by shop) and ``item_attributes`` (keyed by item) are looked up on
-    the grid's two sides before the grid is generated, so no lookup ever runs at grid size. Keys
-    are expected to be unique in them; a cell keeps one row.
+    the grid's sides before it is generated; keys are expected to be unique in them.
     """
-    shops, items, plan = _grid_plan(totals, period, shop, item, broadcast_rows, rows_per_task)
-    if shop_attributes is not None:
-        shops = shops.join(broadcast_if_small(shop_attributes), shop, "left")
-    if item_attributes is not None:
-        items = items.join(item_attributes, item, "left")
     keys = [period, shop, item]
-    attributes = [c for c in shops.columns if c not in keys] + [c for c in items.columns if c not in keys]
-    if not plan.broadcast_shops:
-        grid = _blocked_grid(shops, items, plan.tasks, period, shop, item)
-        return grid.join(totals.select(*keys, *measures), keys, "left")
-    types = {f.name: f.dataType for f in totals.schema.fields}
-    side_types = {f.name: f.dataType for f in [*shops.schema.fields, *items.schema.fields]}
-    grid = (
-        items.repartition(plan.tasks, period, item)
-        .join(F.broadcast(shops), period)
-        .select(*keys, *attributes, *[F.lit(None).cast(types[m]).alias(m) for m in measures])
-    )
-    sold = totals.repartition(plan.tasks, period, item).select(
-        *keys, *[F.lit(None).cast(side_types[a]).alias(a) for a in attributes], *measures
+    return grid_with_measures(
+        totals,
+        [totals.select(*keys, *measures)],
+        [(shop_attributes, [shop])] if shop_attributes is not None else [],
+        [(item_attributes, [item])] if item_attributes is not None else [],
+        period,
+        shop,
+        item,
+        broadcast_rows,
+        rows_per_task,
     )
-    # A cell has one grid row and at most one totals row; max keeps each side's non-null values.
-    return grid.unionByName(sold).groupBy(*keys).agg(*[F.max(c).alias(c) for c in [*attributes, *measures]])
 
 
 def attach_target(grid: DataFrame, totals: DataFrame, keys: tuple[str, ...] = CELL_KEYS) -> DataFrame:

@@ -34,10 +34,10 @@ def forecast_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFra
     sales = read_table(spark, tables_dir, SALES)
     items = read_table(spark, tables_dir, ITEMS)
     holdout = LAST_HISTORY_PERIOD
-    model, tables = M.train_model(sales, items, holdout - 1)
-    totals = M.clipped_totals(sales.where(F.col(PERIOD) == holdout))
-    cells = M.training_cells(totals, holdout, holdout)
-    scored = M.predict(model, M.with_features(cells, tables))
+    model, _ = M.train_model(sales, items, holdout - 1)
+    # Features of the held-out month come from earlier months only: every table is shifted.
+    totals = M.clipped_totals(sales.where(F.col(PERIOD) <= holdout))
+    scored = M.predict(model, M.training_rows(totals, M.feature_tables(totals, items), holdout, holdout))
     return scored.agg(
         F.count("*").alias("cells"),
         M.rmse("label", "prediction").alias("rmse_model"),
@@ -51,6 +51,5 @@ def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, ITEMS)
     history = sales.where(F.col(PERIOD) <= LAST_HISTORY_PERIOD)
     totals = M.clipped_totals(history)
-    tables = M.feature_tables(totals, items)
-    cells = M.training_cells(totals, M.FIRST_TRAIN_PERIOD, LAST_HISTORY_PERIOD)
-    return M.with_features(cells, tables).select(PERIOD, SHOP, ITEM, "label", *M.FEATURES)
+    rows = M.training_rows(totals, M.feature_tables(totals, items), M.FIRST_TRAIN_PERIOD, LAST_HISTORY_PERIOD)
+    return rows.select(PERIOD, SHOP, ITEM, "label", *M.FEATURES)
