@@ -12,6 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,12 @@ def materialize(df: DataFrame) -> DataFrame:
     whole plan, and so later jobs over the same intermediate result do not redo its work.
     """
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes the data in a second job; caching first means that job reads
+    # the cached partitions instead of running the whole plan again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
