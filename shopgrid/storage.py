@@ -94,10 +94,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = _balanced(df, partition_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -133,3 +133,16 @@ def test_integer_and_float_reports_split_the_table_report(spark, tiny_dir):
     floats = {tuple(r) for r in Q.narrow_floats(spark, tiny_dir).collect()}
     assert integers | floats == whole and not integers & floats
     assert {r[2] for r in floats} <= {"float", "double"}
+
+
+def test_stored_contract_is_reused_by_a_later_check(spark, tiny_dir):
+    from shopgrid.plans import quality_jobs as Q
+
+    stored = Q.infer_contract(spark, tiny_dir)
+    contract = V.contract_from_table(stored, "daily_sales")
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet")
+    assert contract.column_types["recorded_at"] == "timestamp_ntz"
+    got = report(sales, contract, ("type", "range"))
+    assert all(v == 0 for v in got.values())
+    shifted = sales.withColumn("item_cnt_day", sales.item_cnt_day + 10_000)
+    assert report(shifted, contract, ("range",))[("range", "item_cnt_day")] > 0

@@ -44,3 +44,14 @@ def test_refresh_replaces_only_its_period(spark, tiny_dir, tmp_path):
     assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in expected.collect())
     after = spark.read.schema(PANEL_SCHEMA).parquet(path).where(F.col("date_block_num") != 33)
     assert sorted(tuple(r) for r in after.collect()) == kept
+
+
+def test_merges_in_steps_equal_one_merge(spark, tiny_dir, tmp_path):
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet")
+    path = str(tmp_path / "totals")
+    publish_totals(sales, path, dt.datetime(2022, 1, 1))
+    for mark in (dt.datetime(2022, 9, 1), dt.datetime(2023, 3, 1), None):
+        merged = merge_new_lines(sales, path, mark)
+    assert _totals(merged.select(*P.CELL_KEYS, P.TARGET)) == _totals(P.monthly_rollup(sales))
+    marks = {r[0] for r in spark.read.parquet(path).select("loaded_before").distinct().collect()}
+    assert len(marks) >= 1
