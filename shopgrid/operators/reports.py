@@ -299,3 +299,41 @@ def item_price_profile(
             F.coalesce(F.sum(F.when(outlier, F.col("_n"))), F.lit(0)).cast("bigint").alias("outlier_lines"),
         )
     )
+
+
+def shop_alias_activity(sales: DataFrame, alias_map: DataFrame) -> DataFrame:
+    """Selling spans of shops listed under more than one id, and the months they share.
+
+    One row per shop id whose alias group has several ids, with its first and last selling
+    period, active periods and lines. ``shared_periods`` counts the periods in which both this id
+    and its canonical id sold: few shared periods mean the shop moved to a new id (a reopening),
+    many mean the shop is listed twice. It is null for the canonical id itself.
+    """
+    spans = activity_span(sales, SHOP)
+    groups = alias_map.groupBy("canonical_shop_id").agg(F.count("*").alias("_ids"))
+    members = alias_map.join(groups.where(F.col("_ids") > 1), "canonical_shop_id").select(SHOP, "canonical_shop_id")
+    active = with_keys(sales.select(SHOP, PERIOD), (SHOP, PERIOD)).distinct()
+    canonical_active = active.select(F.col(SHOP).alias("canonical_shop_id"), PERIOD)
+    shared = (
+        members.where(F.col(SHOP) != F.col("canonical_shop_id"))
+        .join(active, SHOP)
+        .join(canonical_active, ["canonical_shop_id", PERIOD])
+        .groupBy(SHOP)
+        .agg(F.count("*").alias("_shared"))
+    )
+    return (
+        members.join(spans, SHOP, "left")
+        .join(shared, SHOP, "left")
+        .select(
+            SHOP,
+            "canonical_shop_id",
+            "first_period",
+            "last_period",
+            F.coalesce("active_periods", F.lit(0)).alias("active_periods"),
+            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            F.when(F.col(SHOP) == F.col("canonical_shop_id"), F.lit(None))
+            .otherwise(F.coalesce("_shared", F.lit(0)))
+            .cast("bigint")
+            .alias("shared_periods"),
+        )
+    )

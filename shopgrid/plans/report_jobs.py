@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopgrid.contract import ITEM, SHOP
 from shopgrid.operators import reports as R
+from shopgrid.operators.dimensions import shop_alias_map
+from shopgrid.plans.dimension_jobs import SHOP_ALIAS_MAP_SQL
 from shopgrid.sources.tables import ITEMS, SALES, SCORING, SHOPS, read_table
 
 
@@ -179,3 +181,27 @@ SELECT date_block_num, count(*) AS lines, coalesce(sum({_UNITS}), 0.0) AS units,
            AS sold_cells
 FROM daily_sales WHERE date_block_num IS NOT NULL GROUP BY date_block_num
 """
+
+
+def shop_alias_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selling spans of shops listed under several ids, and whether each id handed over to the canonical one."""
+    aliases = shop_alias_map(read_table(spark, tables_dir, SHOPS))
+    return R.shop_alias_activity(read_table(spark, tables_dir, SALES), aliases)
+
+
+SHOP_ALIAS_ACTIVITY_SQL = f"""
+WITH a AS (SELECT m.shop_id, m.canonical_shop_id FROM ({SHOP_ALIAS_MAP_SQL}) m
+           WHERE m.canonical_shop_id IN (SELECT canonical_shop_id FROM ({SHOP_ALIAS_MAP_SQL})
+                                         GROUP BY canonical_shop_id HAVING count(*) > 1)),
+s AS (SELECT shop_id, min(date_block_num) AS first_period, max(date_block_num) AS last_period,
+             count(DISTINCT date_block_num) AS active_periods, count(*) AS lines
+      FROM daily_sales WHERE shop_id IS NOT NULL GROUP BY shop_id),
+p AS (SELECT DISTINCT shop_id, date_block_num FROM daily_sales
+      WHERE shop_id IS NOT NULL AND date_block_num IS NOT NULL)
+SELECT a.shop_id, a.canonical_shop_id, s.first_period, s.last_period, coalesce(s.active_periods, 0) AS active_periods,
+       CAST(coalesce(s.lines, 0) AS BIGINT) AS lines,
+       CASE WHEN a.shop_id = a.canonical_shop_id THEN NULL
+            ELSE (SELECT count(*) FROM p x JOIN p y ON x.date_block_num = y.date_block_num
+                  WHERE x.shop_id = a.shop_id AND y.shop_id = a.canonical_shop_id) END AS shared_periods
+FROM a LEFT JOIN s ON a.shop_id = s.shop_id
+"""

@@ -67,6 +67,7 @@ CASES = [
     (R.resent_lines, R.RESENT_LINES_SQL),
     (R.naive_forecast, R.NAIVE_FORECAST_SQL),
     (R.monthly_overview, R.MONTHLY_OVERVIEW_SQL),
+    (R.shop_alias_activity, R.SHOP_ALIAS_ACTIVITY_SQL),
     (S.select_features, S.SELECT_FEATURES_SQL),
     (S.training_panel, S.TRAINING_PANEL_SQL),
     (S.panel_period_refresh, S.PANEL_PERIOD_REFRESH_SQL),
