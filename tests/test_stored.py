@@ -55,3 +55,27 @@ def test_merges_in_steps_equal_one_merge(spark, tiny_dir, tmp_path):
     assert _totals(merged.select(*P.CELL_KEYS, P.TARGET)) == _totals(P.monthly_rollup(sales))
     marks = {r[0] for r in spark.read.parquet(path).select("loaded_before").distinct().collect()}
     assert len(marks) >= 1
+
+
+def test_refresh_rerun_leaves_the_same_panel(spark, tiny_dir, tmp_path):
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet")
+    path = str(tmp_path / "panel")
+    store_panel(sales, path)
+    refresh_panel_period(sales, path, 33)
+    first = sorted(tuple(r) for r in spark.read.schema(PANEL_SCHEMA).parquet(path).collect())
+    refresh_panel_period(sales, path, 33)
+    again = sorted(tuple(r) for r in spark.read.schema(PANEL_SCHEMA).parquet(path).collect())
+    assert first == again
+    assert len(first) == P.dense_monthly_panel(sales).count()
+
+
+def test_strict_training_panel_stops_on_a_dirty_feed(spark, tiny_dir, tmp_path):
+    import pytest
+
+    from shopgrid.plans.stored_jobs import build_training_panel
+
+    names = ("daily_sales", "scoring_set", "shop_directory", "item_catalog", "item_categories")
+    tables = [spark.read.parquet(f"{tiny_dir}/{n}.parquet") for n in names]
+    with pytest.raises(ValueError, match="range"):
+        build_training_panel(*tables, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
