@@ -106,13 +106,19 @@ def activity_span(sales: DataFrame, entity: str) -> DataFrame:
 def scoring_coverage(sales: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per scoring request: has its shop, its item, and the pair any sales line?
 
-    The feed is reduced once to its distinct (shop, item) pairs, nulls included; the seen shops,
-    items and pairs are all read from that reduced set, whose shuffle Spark reuses.
+    Seen shops and items are small distinct sets of the feed. For the pairs, the feed is first
+    cut to the requested pairs by a semi-join against the scoring keys (broadcast when their
+    count allows), so the distinct step only handles lines of requested pairs.
     """
-    seen = sales.select(SHOP, ITEM).distinct()
-    shops = seen.where(F.col(SHOP).isNotNull()).select(SHOP).distinct().withColumn("shop_seen", F.lit(True))
-    items = seen.where(F.col(ITEM).isNotNull()).select(ITEM).distinct().withColumn("item_seen", F.lit(True))
-    pairs = with_keys(seen, (SHOP, ITEM)).withColumn("pair_seen", F.lit(True))
+    shops = sales.select(SHOP).where(F.col(SHOP).isNotNull()).distinct().withColumn("shop_seen", F.lit(True))
+    items = sales.select(ITEM).where(F.col(ITEM).isNotNull()).distinct().withColumn("item_seen", F.lit(True))
+    requested = broadcast_if_small(with_keys(scoring.select(SHOP, ITEM), (SHOP, ITEM)).distinct())
+    pairs = (
+        sales.select(SHOP, ITEM)
+        .join(requested, [SHOP, ITEM], "left_semi")
+        .distinct()
+        .withColumn("pair_seen", F.lit(True))
+    )
     return (
         scoring.select("ID", SHOP, ITEM)
         .join(shops, SHOP, "left")
