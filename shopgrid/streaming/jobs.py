@@ -12,14 +12,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopgrid.contract import CELL_KEYS, TARGET
 from shopgrid.plans.panel_jobs import MONTHLY_ROLLUP_SQL
 from shopgrid.plans.quality_jobs import QUARANTINE_SALES_SQL, VALIDATE_SALES_SQL
 from shopgrid.sources.tables import SALES, SALES_COLUMNS, SALES_SCHEMA, table_path
 from shopgrid.storage import new_run_dir
 from shopgrid.streaming.dedup import start_dedup, start_quarantine
 from shopgrid.streaming.feed import run_to_end, sales_stream
-from shopgrid.streaming.rollup import start_monthly_rollup
+from shopgrid.streaming.rollup import current_totals, start_monthly_rollup
 from shopgrid.streaming.validation import current_counts, start_validation_counts
 
 
@@ -29,7 +28,7 @@ def streaming_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sales_stream(spark, table_path(tables_dir, SALES))
     totals = posixpath.join(run, "totals")
     run_to_end(start_monthly_rollup(stream, totals, posixpath.join(run, "checkpoint")))
-    return spark.read.parquet(totals).select(*CELL_KEYS, TARGET)
+    return current_totals(spark, totals)
 
 
 def streaming_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,51 +1,63 @@
 """Monthly totals kept current while sales lines stream in.
 
-The running sum per (period, shop, item) lives in Spark's state store, which is versioned with
-the stream's checkpoint: after a restart the state of the last committed batch is restored and
-the interrupted batch is replayed, so no line is lost or counted twice. There is no watermark,
-because a late line must still restate its month; the state therefore holds one entry per cell
-(use the RocksDB state store provider at scale).
-
-Each batch emits the new absolute totals of the cells it touched (update mode). They are
-upserted into a Parquet table partitioned by period: only the touched partitions are read,
-merged and rewritten. Writing absolute totals makes the upsert idempotent, so a replayed batch
-writes the same rows again.
+The stream itself is stateless: each micro-batch is rolled up to partial sums per (period,
+shop, item) and merged into a Parquet table partitioned by period. Only the periods the batch
+touches are read, summed with the batch and rewritten, so a late line simply restates its own
+month and nothing is held in executor memory between batches: the stored table is the state.
+
+Every rewritten partition records the id of the batch it last applied. Spark replays an
+unfinished batch with the same id and the same input after a restart, and the merge skips the
+partitions that already carry that id, so no line is counted twice and none is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgrid.contract import CELL_KEYS, PERIOD, TARGET, UNITS
-from shopgrid.functions.columns import sum_present
-from shopgrid.operators.panel import with_keys
+from shopgrid.contract import CELL_KEYS, PERIOD, TARGET
+from shopgrid.operators.panel import monthly_rollup
 from shopgrid.storage import materialize, overwrite_partitions, table_exists
 
-
-def running_totals(stream: DataFrame) -> DataFrame:
-    """Streaming sum of units per cell; rows with a null key are dropped."""
-    return with_keys(stream.select(*CELL_KEYS, UNITS)).groupBy(*CELL_KEYS).agg(sum_present(UNITS).alias(TARGET))
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField(PERIOD, T.IntegerType()),
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField(TARGET, T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
-def upsert_totals(updated: DataFrame, table_path: str) -> None:
-    """Replaces the touched cells of the stored totals and inserts new ones, partition by partition."""
-    spark = updated.sparkSession
-    updated = materialize(updated.select(*CELL_KEYS, TARGET))
-    touched = [r[PERIOD] for r in updated.select(PERIOD).distinct().collect()]
+def merge_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Adds one micro-batch's monthly sums to the stored totals, partition by partition."""
+    spark = batch.sparkSession
+    delta = materialize(monthly_rollup(batch))
+    touched = [r[PERIOD] for r in delta.select(PERIOD).distinct().collect()]
     if not touched:
         return
-    merged = updated
+    stored = None
     if table_exists(spark, table_path):
-        kept = (
-            spark.read.schema(updated.schema)
-            .parquet(table_path)
-            .where(F.col(PERIOD).isin(touched))
-            .join(updated.select(*CELL_KEYS), list(CELL_KEYS), "left_anti")
-        )
-        merged = materialize(kept.unionByName(updated))
-    overwrite_partitions(merged, table_path, (PERIOD,))
+        stored = spark.read.schema(TOTALS_SCHEMA).parquet(table_path).where(F.col(PERIOD).isin(touched))
+        applied = {
+            r[PERIOD]: r["last"]
+            for r in stored.groupBy(PERIOD).agg(F.max("batch_id").alias("last")).collect()
+        }
+        touched = [p for p in touched if applied.get(p, -1) < batch_id]
+        if not touched:
+            return
+    fresh = delta.where(F.col(PERIOD).isin(touched))
+    if stored is not None:
+        fresh = stored.where(F.col(PERIOD).isin(touched)).select(*CELL_KEYS, TARGET).unionByName(fresh)
+    merged = (
+        fresh.groupBy(*CELL_KEYS)
+        .agg(F.sum(TARGET).alias(TARGET))
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
+    overwrite_partitions(materialize(merged), table_path, (PERIOD,))
 
 
 def start_monthly_rollup(
@@ -53,11 +65,14 @@ def start_monthly_rollup(
 ) -> StreamingQuery:
     """Starts the roll-up; with ``available_now`` it stops after taking all current input."""
     writer = (
-        running_totals(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, _batch_id: upsert_totals(batch, table_path))
+        stream.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored totals as (period, shop, item, units)."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(table_path).select(*CELL_KEYS, TARGET)

@@ -13,7 +13,7 @@ from shopgrid.contract import SALES_CONTRACT
 from shopgrid.sources.tables import SALES_SCHEMA
 from shopgrid.streaming.dedup import start_dedup, start_quarantine
 from shopgrid.streaming.feed import run_to_end, sales_stream
-from shopgrid.streaming.rollup import start_monthly_rollup
+from shopgrid.streaming.rollup import current_totals, merge_batch, start_monthly_rollup
 from shopgrid.streaming.validation import current_counts, start_validation_counts
 
 
@@ -59,7 +59,7 @@ def test_rollup_restart_and_batches(spark, feed, tmp_path):
     run_to_end(start_monthly_rollup(_stream(spark, folder), table, checkpoint))
     _write_by_day(lines, folder, [2, 3])
     run_to_end(start_monthly_rollup(_stream(spark, folder), table, checkpoint))
-    got = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in spark.read.parquet(table).collect()}
+    got = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in current_totals(spark, table).collect()}
     expected = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in P.monthly_rollup(lines).collect()}
     assert got == expected
 
@@ -104,3 +104,16 @@ def test_validation_counts_match_batch_report(spark, feed, tmp_path):
     expected = {(r.rule, r.column_name): r.violations for r in V.validation_report(lines, SALES_CONTRACT, rules).collect()}
     assert got == expected
     assert got[("duplicate", None)] == 3
+
+
+def test_replayed_batch_is_not_counted_twice(spark, feed, tmp_path):
+    lines, _ = feed
+    table = str(tmp_path / "totals")
+    first = lines.where(F.dayofmonth("recorded_at") <= 2)
+    second = lines.where(F.dayofmonth("recorded_at") > 2)
+    merge_batch(first, 0, table)
+    merge_batch(second, 1, table)
+    merge_batch(second, 1, table)  # the same batch again, as after a restart
+    got = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in current_totals(spark, table).collect()}
+    expected = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in P.monthly_rollup(lines).collect()}
+    assert got == expected
