@@ -5,7 +5,9 @@ one sales line in that period, including cells that sold nothing. Its size is th
 periods of active shops times active items, which is far larger than its inputs, so the grid is
 built with an explicit plan: the per-period shop side is broadcast when a size check allows and
 the item side is spread over enough tasks for the expected output; beyond the broadcast limit both
-sides are hashed into blocks and joined block against block.
+sides are hashed into blocks and joined block against block. Monthly totals (and any other
+per-cell measures) reach the grid through a union with the same hash partitioning, so the grid is
+aggregated where it is generated and never crosses the network.
 """
 
 from __future__ import annotations
