@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first; otherwise a shuffle join.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a large side.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for a side whose row count is checked first; otherwise a shuffle join."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, PRICE, SHOP, TARGET, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked, missing
 from shopgrid.functions.text import city_of
-from shopgrid.operators.joins import broadcast_if_small
+from shopgrid.operators.joins import broadcast_if_small, is_small
 from shopgrid.operators.panel import dense_monthly_panel, monthly_rollup, with_keys
 
 
@@ -106,19 +106,20 @@ def activity_span(sales: DataFrame, entity: str) -> DataFrame:
 def scoring_coverage(sales: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per scoring request: has its shop, its item, and the pair any sales line?
 
-    Seen shops and items are small distinct sets of the feed. For the pairs, the feed is first
-    cut to the requested pairs by a semi-join against the scoring keys (broadcast when their
-    count allows), so the distinct step only handles lines of requested pairs.
+    Seen shops and items are small distinct sets of the feed. For the pairs, when the requested
+    pairs pass the broadcast size check the feed is first cut to them by a broadcast semi-join,
+    so only lines of requested pairs reach the distinct step; otherwise the feed is reduced to its
+    distinct pairs first (a hot pair collapses map-side) and then semi-joined.
     """
     shops = sales.select(SHOP).where(F.col(SHOP).isNotNull()).distinct().withColumn("shop_seen", F.lit(True))
     items = sales.select(ITEM).where(F.col(ITEM).isNotNull()).distinct().withColumn("item_seen", F.lit(True))
-    requested = broadcast_if_small(with_keys(scoring.select(SHOP, ITEM), (SHOP, ITEM)).distinct())
-    pairs = (
-        sales.select(SHOP, ITEM)
-        .join(requested, [SHOP, ITEM], "left_semi")
-        .distinct()
-        .withColumn("pair_seen", F.lit(True))
-    )
+    requested = with_keys(scoring.select(SHOP, ITEM), (SHOP, ITEM)).distinct()
+    lines = sales.select(SHOP, ITEM)
+    if is_small(requested):
+        seen = lines.join(F.broadcast(requested), [SHOP, ITEM], "left_semi").distinct()
+    else:
+        seen = lines.distinct().join(requested, [SHOP, ITEM], "left_semi")
+    pairs = seen.withColumn("pair_seen", F.lit(True))
     return (
         scoring.select("ID", SHOP, ITEM)
         .join(shops, SHOP, "left")

@@ -64,3 +64,12 @@ def test_features_use_only_earlier_months(spark, tiny_dir):
     same = features.merge(monthly, on=["date_block_num", "shop_id", "item_id"], how="left")
     assert (same.label - same.m.fillna(0.0)).abs().max() < 1e-9
     assert features.date_block_num.min() >= 3 and features.date_block_num.max() <= 33
+
+
+def test_coverage_is_the_same_on_both_pair_plans(spark, tiny_dir, monkeypatch):
+    from shopgrid.operators import reports as reports_module
+
+    first = sorted(tuple(r) for r in report_jobs.scoring_coverage(spark, tiny_dir).collect())
+    monkeypatch.setattr(reports_module, "is_small", lambda df, max_rows=0: False)
+    second = sorted(tuple(r) for r in report_jobs.scoring_coverage(spark, tiny_dir).collect())
+    assert first == second
