@@ -16,3 +16,20 @@ def test_model_beats_last_month_on_held_out_month(spark, small_dir):
     r = forecast_holdout_evaluation(spark, small_dir).collect()[0]
     assert r.cells > 0
     assert r.rmse_model <= r.rmse_naive
+
+
+def test_training_rows_aggregate_the_grid_where_it_is_generated(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from shopgrid.operators import forecast as M
+
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet")
+    items = spark.read.parquet(f"{tiny_dir}/item_catalog.parquet")
+    totals = M.clipped_totals(sales.where(F.col("date_block_num") <= 33))
+    rows = M.training_rows(totals, M.feature_tables(totals, items), 3, 33)
+    lines = rows._jdf.queryExecution().executedPlan().treeString().splitlines()
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    above = lines[:union]
+    last_aggregate = max(i for i, line in enumerate(above) if "HashAggregate" in line)
+    first_aggregate = min(i for i, line in enumerate(above) if "HashAggregate" in line and "max(_cell" in line)
+    assert not any("Exchange" in line for line in above[first_aggregate:last_aggregate + 1])
