@@ -133,15 +133,9 @@ def validation_report(df: DataFrame, contract: Contract, rules: tuple[str, ...]
     return report
 
 
-def validate(df: DataFrame, contract: Contract, strict: bool = False) -> DataFrame:
-    """Strict mode raises on the first failing rule and returns ``df``; else returns the report.
-
-    Column presence and type are checked column by column before any job runs; a missing
-    column raises ``ValueError`` and a type mismatch ``TypeError``. Value rules raise
-    ``ValueError`` in the order range, non_negative, missing, duplicate.
-    """
-    if not strict:
-        return validation_report(df, contract)
+def check_schema(df: DataFrame, contract: Contract) -> None:
+    """Raises at the first declared column that is absent (``ValueError``) or of another type
+    (``TypeError``), column by column; reads the schema only."""
     for c, expected in (contract.column_types or {}).items():
         f = _find(df, c)
         if f is None:
@@ -151,12 +145,30 @@ def validate(df: DataFrame, contract: Contract, strict: bool = False) -> DataFra
     for c in contract.value_ranges or {}:
         if _find(df, c) is None:
             raise ValueError(f"column {c!r} is missing")
-    found = {(r["rule"], r["column_name"]): r["violations"] for r in value_report(df, contract).collect()}
+
+
+def raise_first_failure(rows: list) -> None:
+    """Raises ``ValueError`` for the first failing value rule of report rows, in the order
+    range, non_negative, missing, duplicate."""
+    found = {(r["rule"], r["column_name"]): r["violations"] for r in rows}
     for rule in ("range", "non_negative", "missing", "duplicate"):
         failing = sorted(str(c) for (r, c), v in found.items() if r == rule and v > 0)
         if failing:
             detail = "whole rows" if rule == "duplicate" else ", ".join(failing)
             raise ValueError(f"rule {rule!r} fails for {detail}")
+
+
+def validate(df: DataFrame, contract: Contract, strict: bool = False) -> DataFrame:
+    """Strict mode raises on the first failing rule and returns ``df``; else returns the report.
+
+    Column presence and type are checked column by column before any job runs; a missing
+    column raises ``ValueError`` and a type mismatch ``TypeError``. Value rules raise
+    ``ValueError`` in the order range, non_negative, missing, duplicate.
+    """
+    if not strict:
+        return validation_report(df, contract)
+    check_schema(df, contract)
+    raise_first_failure(value_report(df, contract).collect())
     return df
 
 

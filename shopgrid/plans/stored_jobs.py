@@ -112,8 +112,12 @@ def build_training_panel(
     """
     spark = sales.sparkSession
     if strict:
-        V.validate(sales, contract, strict=True)
-    write_table(V.validation_report(sales, contract), posixpath.join(out_dir, "validation"))
+        V.check_schema(sales, contract)
+    # The report has one row per rule and column: computed once, checked, then stored.
+    report = V.validation_report(sales, contract).collect()
+    if strict:
+        V.raise_first_failure(report)
+    write_table(spark.createDataFrame(report, V.REPORT_SCHEMA), posixpath.join(out_dir, "validation"))
 
     history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
     panel = training_columns(sales, scoring, shops, items, categories)
