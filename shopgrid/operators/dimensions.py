@@ -7,28 +7,46 @@ from pyspark.sql import functions as F
 
 from shopgrid.contract import SHOP
 from shopgrid.functions.text import city_of, normalized_shop_name, split_category_name
-from shopgrid.operators.encode import apply_dictionary, build_dictionary
+from shopgrid.operators.encode import apply_dictionary, build_dictionaries, build_dictionary
 from shopgrid.operators.joins import broadcast_if_small
 
 
+def city_names(shops: DataFrame, name: str = "shop_name", key: str = SHOP) -> DataFrame:
+    """(shop_id, city): the first word of each shop name."""
+    return shops.select(key, city_of(name).alias("city"))
+
+
+def category_parts(
+    categories: DataFrame, name: str = "item_category_name", key: str = "item_category_id"
+) -> DataFrame:
+    """(key, main_category, minor_category): each category name split at its first separator."""
+    main, minor = split_category_name(name)
+    return categories.select(key, main.alias("main_category"), minor.alias("minor_category"))
+
+
 def derive_city(shops: DataFrame, name: str = "shop_name", key: str = SHOP) -> DataFrame:
     """(shop_id, city, city_id): first word of the name and its code among all cities."""
-    with_city = shops.select(key, city_of(name).alias("city"))
+    with_city = city_names(shops, name, key)
     dictionary = build_dictionary(with_city, "city", "city_id")
     return apply_dictionary(with_city, dictionary, "city", "city_id")
 
 
-def split_category(categories: DataFrame, name: str = "item_category_name", key: str = "item_category_id") -> DataFrame:
-    """(key, main_category, minor_category, main_category_id, minor_category_id)."""
-    main, minor = split_category_name(name)
-    parts = categories.select(key, main.alias("main_category"), minor.alias("minor_category"))
-    mains = build_dictionary(parts, "main_category", "main_category_id")
-    minors = build_dictionary(parts, "minor_category", "minor_category_id")
+def code_category_parts(parts: DataFrame, mains: DataFrame, minors: DataFrame, key: str = "item_category_id") -> DataFrame:
     coded = apply_dictionary(parts, mains, "main_category", "main_category_id")
     coded = apply_dictionary(coded, minors, "minor_category", "minor_category_id")
     return coded.select(key, "main_category", "minor_category", "main_category_id", "minor_category_id")
 
 
+def split_category(categories: DataFrame, name: str = "item_category_name", key: str = "item_category_id") -> DataFrame:
+    """(key, main_category, minor_category, main_category_id, minor_category_id)."""
+    parts = category_parts(categories, name, key)
+    dictionaries = build_dictionaries(
+        {"main": (parts, "main_category"), "minor": (parts, "minor_category")},
+        {"main": "main_category_id", "minor": "minor_category_id"},
+    )
+    return code_category_parts(parts, dictionaries["main"], dictionaries["minor"], key)
+
+
 def shop_alias_map(shops: DataFrame, name: str = "shop_name", key: str = SHOP) -> DataFrame:
     """(shop_id, canonical_shop_id): shops whose normalised names are equal map to the largest id."""
     normed = shops.select(key, normalized_shop_name(name).alias("_norm"))

@@ -29,7 +29,7 @@ from shopgrid.operators import dimensions as D
 from shopgrid.operators import panel as P
 from shopgrid.operators import profile as T_
 from shopgrid.operators import validate as V
-from shopgrid.operators.encode import apply_dictionary, build_dictionary
+from shopgrid.operators.encode import apply_dictionary, build_dictionaries, build_dictionary
 from shopgrid.operators.joins import broadcast_if_small
 from shopgrid.sources.csv import read_csv
 from shopgrid.sources.tables import CATEGORIES, ITEMS, SALES, SCHEMAS, SCORING, SHOPS, TABLES, read_table
@@ -84,8 +84,17 @@ def attribute_tables(shops: DataFrame, items: DataFrame, categories: DataFrame)
 
     Items are joined to their category codes first; both are dimension-sized.
     """
-    cities = D.derive_city(shops).select(SHOP, "city_id")
-    codes = D.split_category(categories).select("item_category_id", "main_category_id", "minor_category_id")
+    with_city = D.city_names(shops)
+    parts = D.category_parts(categories)
+    # The three small dictionaries share one pass.
+    dictionaries = build_dictionaries(
+        {"city": (with_city, "city"), "main": (parts, "main_category"), "minor": (parts, "minor_category")},
+        {"city": "city_id", "main": "main_category_id", "minor": "minor_category_id"},
+    )
+    cities = apply_dictionary(with_city, dictionaries["city"], "city", "city_id").select(SHOP, "city_id")
+    codes = D.code_category_parts(parts, dictionaries["main"], dictionaries["minor"]).select(
+        "item_category_id", "main_category_id", "minor_category_id"
+    )
     item_attributes = (
         items.select(ITEM, "item_category_id")
         .join(broadcast_if_small(codes), "item_category_id", "left")

@@ -72,3 +72,17 @@ def test_key_check_counts_null_and_repeated_keys(spark):
     dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
     r = D.dimension_key_check("t", dim, "k").collect()[0]
     assert (r.rows, r.null_keys, r.distinct_keys, r.repeated_keys) == (4, 1, 2, 1)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 32])
+def test_several_sets_are_coded_separately_in_one_pass(spark, partitions):
+    from shopgrid.operators.encode import build_dictionaries
+
+    # Made-up city and category words for the test.
+    a = spark.createDataFrame([(w,) for w in ["Oslo", "Bergen", "Oslo", "Åsane", None, "bergen"]], "w string")
+    b = spark.createDataFrame([(w,) for w in ["PC", "Console", "Bergen"]], "w string")
+    got = build_dictionaries({"a": (a, "w"), "b": (b, "w")}, {"a": "a_code", "b": "b_code"}, partitions)
+    assert sorted(tuple(r) for r in got["a"].collect()) == [("Bergen", 0), ("Oslo", 1), ("bergen", 2), ("Åsane", 3)]
+    assert sorted(tuple(r) for r in got["b"].collect()) == [("Bergen", 0), ("Console", 1), ("PC", 2)]
+    with pytest.raises(ValueError):
+        build_dictionaries({"a": (a, "w"), "n": (spark.range(3), "id")})
