@@ -30,6 +30,8 @@ def build_dictionaries(
     (column, code), with the code column named by ``codes`` (default ``code``). All sets share
     one range partitioning on (set, value), one stored copy and one count per partition and set.
     """
+    if not sources:
+        raise ValueError("no value sets to code")
     spark = next(iter(sources.values()))[0].sparkSession
     types = {frame.schema[column].dataType.simpleString() for frame, column in sources.values()}
     if len(types) != 1:
