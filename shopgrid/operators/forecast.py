@@ -191,13 +191,21 @@ def predict(model: PipelineModel, cells: DataFrame) -> DataFrame:
     )
 
 
+def fit_periods(totals: DataFrame, tables: dict[str, DataFrame], last_train_period: int) -> PipelineModel:
+    """Model trained on panel cells of periods FIRST_TRAIN_PERIOD..last_train_period.
+
+    Features only look back, so ``totals`` and ``tables`` may cover later periods too: the
+    training rows use neither their labels nor their lines.
+    """
+    return fit(materialize(training_rows(totals, tables, FIRST_TRAIN_PERIOD, last_train_period)))
+
+
 def train_model(sales: DataFrame, items: DataFrame, last_train_period: int) -> tuple[PipelineModel, dict]:
     """Model trained on panel cells of periods FIRST_TRAIN_PERIOD..last_train_period."""
     history = sales.where(F.col(PERIOD) <= last_train_period)
     totals = materialize(clipped_totals(history))
     tables = feature_tables(totals, items)
-    train = materialize(training_rows(totals, tables, FIRST_TRAIN_PERIOD, last_train_period))
-    return fit(train), tables
+    return fit_periods(totals, tables, last_train_period), tables
 
 
 def rmse(actual: str, predicted: str) -> Column:

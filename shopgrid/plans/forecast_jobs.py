@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, LAST_HISTORY_PERIOD, PERIOD, SCORING_PERIOD, SHOP, TARGET
 from shopgrid.operators import forecast as M
 from shopgrid.sources.tables import ITEMS, SALES, SCORING, read_table
-from shopgrid.storage import new_run_dir
+from shopgrid.storage import materialize, new_run_dir
 
 
 def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,14 +30,18 @@ def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains without the last history month, predicts its panel cells, compares with last month."""
+    """Trains without the last history month, predicts its panel cells, compares with last month.
+
+    One stored roll-up and one set of feature tables serve both sides: the training rows cover
+    periods before the held-out month, and every feature of a month comes from earlier months.
+    """
     sales = read_table(spark, tables_dir, SALES)
     items = read_table(spark, tables_dir, ITEMS)
     holdout = LAST_HISTORY_PERIOD
-    model, _ = M.train_model(sales, items, holdout - 1)
-    # Features of the held-out month come from earlier months only: every table is shifted.
-    totals = M.clipped_totals(sales.where(F.col(PERIOD) <= holdout))
-    scored = M.predict(model, M.training_rows(totals, M.feature_tables(totals, items), holdout, holdout))
+    totals = materialize(M.clipped_totals(sales.where(F.col(PERIOD) <= holdout)))
+    tables = M.feature_tables(totals, items)
+    model = M.fit_periods(totals, tables, holdout - 1)
+    scored = M.predict(model, M.training_rows(totals, tables, holdout, holdout))
     return scored.agg(
         F.count("*").alias("cells"),
         M.rmse("label", "prediction").alias("rmse_model"),
