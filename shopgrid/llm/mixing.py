@@ -4,8 +4,8 @@ A source whose target exceeds its size is repeated as a whole, and the fractiona
 Every document of a source starts with that fraction as its inclusion probability. The flight
 phase changes probabilities three documents at a time, along the direction that leaves the number
 of documents and the number of tokens unchanged, until one of them reaches 0 or 1. Each group ends
-with at most a few undecided documents. Those meet in fewer groups, and the last ones are decided
-together so that the token total lands nearest its target.
+with two undecided documents. Those meet in fewer groups, and the last ones, among them the longest,
+are decided together so that both totals land nearest their targets.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from shopgrid.llm.text import count_words, documents, stored, whole_text
 
 MAX_REPEATS = 3
 GROUP_ROWS = 4096
+LANDING = 12  # documents decided together at the end, beside the flight's two
 DECIDED = 1e-9
 
 
@@ -56,10 +58,15 @@ def _direction(sizes: list[float]) -> list[float]:
 
 
 def balance(sizes: list[float], chances: list[float], seed: str, last: bool) -> list[float]:
-    """Decide all but two documents of a group at most, and with ``last`` those as well."""
+    """Decide all but two documents of a group at most, and with ``last`` those as well.
+
+    ``sizes`` ascend, so the landing chooses among the longest documents.
+    """
     rng = random.Random(seed)
     p = list(chances)
-    waiting = iter([i for i, x in enumerate(p) if DECIDED < x < 1 - DECIDED])
+    undecided = [i for i, x in enumerate(p) if DECIDED < x < 1 - DECIDED]
+    held = undecided[-LANDING:] if last else []
+    waiting = iter(undecided[: len(undecided) - len(held)])
     active = list(itertools.islice(waiting, 3))
     while len(active) == 3:
         change = _direction([sizes[i] for i in active])
@@ -72,18 +79,18 @@ def balance(sizes: list[float], chances: list[float], seed: str, last: bool) ->
                 p[i] = float(p[i] > 0.5)
         active = [i for i in active if 0 < p[i] < 1]
         active += itertools.islice(waiting, 3 - len(active))
-    if last and active:
-        wanted = sum(p[i] * sizes[i] for i in active)
-        choices = itertools.product((0.0, 1.0), repeat=len(active))
-        best = min(choices, key=lambda take: abs(wanted - sum(t * sizes[i] for t, i in zip(take, active))))
-        for i, take in zip(active, best):
-            p[i] = take
+    if last and active + held:
+        active += held
+        chance, size = np.array([p[i] for i in active]), np.array([sizes[i] for i in active], float)
+        choices = (np.arange(1 << len(active))[:, None] >> np.arange(len(active))) & 1
+        off = np.abs((choices - chance) @ size) / max(size.sum(), 1) + np.abs((choices - chance).sum(1)) / len(active) / 10
+        for i, taken in zip(active, choices[off.argmin()]):
+            p[i] = float(taken)
     return p
 
 
 def _decide_group(group: pd.DataFrame) -> pd.DataFrame:
-    # Long documents first: those still undecided at the end are short.
-    group = group.sort_values(["size", "key"], ascending=[False, True]).reset_index(drop=True)
+    group = group.sort_values(["size", "key"]).reset_index(drop=True)
     seed = f"{len(group)} {group['key'][0]}"
     last = bool(group["groups"][0] == 1)
     group["chance"] = balance(group["size"].tolist(), group["chance"].tolist(), seed, last)
