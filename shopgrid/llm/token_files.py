@@ -13,7 +13,7 @@ import os
 import posixpath
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from typing import BinaryIO
 
@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.llm.text import documents, split_words, stored
+from shopgrid.llm.text import documents, stored
 from shopgrid.storage import new_run_dir
 
 INDEX_MAGIC = 0x184D2A50
@@ -33,35 +33,82 @@ FOOTER_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 FRAME_BYTES = 256 << 10
 MAX_CACHED_WORDS = 1 << 20
+BATCH_TEXTS = 200  # texts whose new words are encoded together
 NO_ID = np.iinfo(np.int64).min  # stands for a missing document id in the index
 
 
-@cache
-def _word_cache(tokenizer_file: str) -> tuple[object, dict[bytes, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(tokenizer_file), {}
+class WordEncoder:
+    """Token ids of words, each distinct word encoded once.
 
+    For tokenizers that ignore letter case, drop white space and cut words at it and at punctuation.
+    """
 
-def encode_texts(texts: Iterable[str | None], tokenizer_file: str, end_id: int) -> Iterator[bytes]:
+    def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.ends = np.array([i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")])
+        self.known: dict[bytes, bytes] = {}
+
+    def _one_by_one(self, words: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encoded))
+
+    def _together(self, words: list[bytes]) -> None:
+        """Encode words of letters as one text and cut its ids where a word ends."""
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(np.isin(ids, self.ends)) + 1).tolist()
+        if len(ends) != len(words):  # a letter that lower case turns into several characters
+            return self._one_by_one(words)
+        data = ids.tobytes()
+        self.known.update((word, data[4 * a : 4 * b]) for word, a, b in zip(words, [0, *ends], ends))
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        if len(self.known) > MAX_CACHED_WORDS:
+            self.known.clear()
+        ended, letters, others = [], set(), set()
+        for word in set(words):
+            if word not in self.known:
+                core = word.rstrip(b".,;:!?")
+                if core and core.decode().isalpha():
+                    letters.add(core)
+                    if core != word:
+                        ended.append((word, core, word[len(core) :]))
+                        others.add(word[len(core) :])
+                else:
+                    others.add(word)
+        if letters := [word for word in letters if word not in self.known]:
+            self._together(letters)
+        if others := [word for word in others if word not in self.known]:
+            self._one_by_one(others)
+        self.known.update((word, self.known[core] + self.known[mark]) for word, core, mark in ended)
+
+    def encode(self, text: str | None) -> bytes:
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn(words)
+            return b"".join(map(self.known.__getitem__, words))
+
+
+_encoder = cache(WordEncoder)
+
+
+def encode_texts(texts: Sequence[str | None], tokenizer_file: str, end_id: int) -> Iterator[bytes]:
     """Token ids of each text with ``end_id`` after them, as bytes.
 
-    The tokenizer must drop white space and cut words at it, so each distinct word is encoded
-    once and looked up afterwards. A null text counts as empty and yields the end id alone.
+    A null text counts as empty and yields the end id alone.
     """
-    tokenizer, known = _word_cache(tokenizer_file)
+    encoder = _encoder(tokenizer_file)
     end = struct.pack("<I", end_id)
-    for text in texts:
-        words = split_words(text)
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-        yield b"".join(map(known.__getitem__, words)) + end
+    for k in range(0, len(texts), BATCH_TEXTS):
+        batch = texts[k : k + BATCH_TEXTS]
+        encoder.learn(word for text in batch if text for word in text.encode("utf-8", "replace").lower().split())
+        for text in batch:
+            yield encoder.encode(text) + end
 
 
 def write_file(out: BinaryIO, rows: Iterable[tuple[int | None, bytes]]) -> tuple[int, int]:
@@ -170,7 +217,7 @@ def write_token_files(
             for batch in batches
             for row in zip(
                 (None if missing else int(i) for i, missing in zip(batch["id"], batch["missing"])),
-                encode_texts(batch["text"], tokenizer_file, end_id),
+                encode_texts(batch["text"].tolist(), tokenizer_file, end_id),
             )
         )
         first = next(rows, None)
