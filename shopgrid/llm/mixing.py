@@ -83,7 +83,7 @@ def balance(sizes: list[float], chances: list[float], seed: str, last: bool) ->
         active += held
         chance, size = np.array([p[i] for i in active]), np.array([sizes[i] for i in active], float)
         choices = (np.arange(1 << len(active))[:, None] >> np.arange(len(active))) & 1
-        off = np.abs((choices - chance) @ size) / max(size.sum(), 1) + np.abs((choices - chance).sum(1)) / len(active) / 10
+        off = np.abs((choices - chance) @ size) / max(size.sum(), 1) + np.abs((choices - chance).sum(1)) / len(active) / 100
         for i, taken in zip(active, choices[off.argmin()]):
             p[i] = float(taken)
     return p

@@ -27,9 +27,9 @@ from shopgrid.llm.text import documents, split_words, stored
 
 SHINGLE_WORDS = 5
 # Sets link when 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (both sizes).
-COUNT_CELLS = 1 << 21  # cells of the table of corpus counts; cells are shared by hash
+COUNT_CELLS = 1 << 20  # cells of the table of corpus counts; cells are shared by hash
 PARITY_WORDS = 16  # 64-bit words of the parity sketch
-BLOOM_BITS = 1 << 26
+BLOOM_BITS = 1 << 25
 BROADCAST_NODES = 4_000_000  # at 16 bytes each
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +44,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None) -> np.ndarray:
     """Distinct hashes of the text's shingles, ascending; one for a text shorter than a shingle."""
+    return np.unique(all_shingles(text))
+
+
+def all_shingles(text: str | None) -> np.ndarray:
+    """Hashes of the text's shingles in order."""
     words = split_words((text or "").translate(_LOWER) if text and not text.isascii() else (text or "").lower())
     if not words:
         return np.empty(0, np.uint64)
@@ -52,27 +57,27 @@ def shingles(text: str | None) -> np.ndarray:
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         total = total * FACTOR + hashes[k : len(words) - width + 1 + k]
-    return np.unique(_mixed(total))
+    return _mixed(total)
 
 
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
 def _summed(rows: DataFrame, size: int, kind: str, merge) -> np.ndarray:
-    """Merge one array per partition in a tree of tasks; only the merged array reaches the driver."""
+    """Merge one array per partition in a tree of tasks; a few merged arrays reach the driver."""
     start = np.zeros(size, kind)
     arrays = rows.rdd.map(lambda row: np.frombuffer(row[0], kind))
-    return arrays.treeAggregate(start, merge, merge)
+    return arrays.treeAggregate(start, merge, merge, depth=4)
 
 
 def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """In how many documents the shingles of each cell occur."""
+    """How often the shingles of each cell occur in the whole corpus."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros(COUNT_CELLS, np.int32)
         for batch in batches:
-            for value in batch[text]:
-                np.add.at(cells, (shingles(value) % np.uint64(COUNT_CELLS)).astype(np.int64), 1)
+            found = np.concatenate([np.empty(0, np.uint64), *map(all_shingles, batch[text])])
+            cells += np.bincount((found % np.uint64(COUNT_CELLS)).astype(np.int64), minlength=COUNT_CELLS).astype(np.int32)
         yield pd.DataFrame({"cells": [cells.tobytes()]})
 
     return _summed(docs.select(text).mapInPandas(count, "cells binary"), COUNT_CELLS, "i4", np.add)
