@@ -65,8 +65,11 @@ def balance(sizes: list[float], chances: list[float], seed: str, last: bool) ->
     rng = random.Random(seed)
     p = list(chances)
     undecided = [i for i, x in enumerate(p) if DECIDED < x < 1 - DECIDED]
-    held = undecided[-LANDING:] if last else []
-    waiting = iter(undecided[: len(undecided) - len(held)])
+    held: list[int] = []
+    if last:  # half of them the longest, half of all sizes, to fill any gap
+        longest, others = undecided[-LANDING // 2 :], undecided[: -LANDING // 2]
+        held = longest + others[:: len(others) // (LANDING // 2) + 1]
+    waiting = iter([i for i in undecided if i not in held])
     active = list(itertools.islice(waiting, 3))
     while len(active) == 3:
         change = _direction([sizes[i] for i in active])
