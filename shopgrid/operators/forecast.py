@@ -6,7 +6,8 @@ Features of a cell (period p, shop, item) use only periods before p:
 * the item's units, selling shops and lines across all shops in p-1;
 * the shop's units and sold items in p-1, and its category's units per item in p-1;
 * how long ago the item first sold (-1 when it never sold before p);
-* derived ratios and indicators: the mean of the three lags, the item's units per selling shop,
+* how many of the three lag months the history covers, as the first months have none before them;
+* derived ratios and indicators: the item's units per selling shop,
   the shop's units per sold item, whether the item is new, whether the pair sold in p-1.
 
 Every feature table is an aggregate of the sparse monthly totals keyed by the period it is used
@@ -48,15 +49,14 @@ FEATURES = [
     "shop_items_lag1",
     "category_units_per_item_lag1",
     "item_age",
-    "lag_mean",
+    "months_before",
     "item_mean_lag1",
     "shop_mean_lag1",
     "new_item",
     "sold_lag1",
     "lag1_squared",
 ]
-# First training period: the lags need three earlier months.
-FIRST_TRAIN_PERIOD = 3
+FIRST_TRAIN_PERIOD = 0
 
 
 def clipped_totals(sales: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _finish(rows: DataFrame) -> DataFrame:
     base = [f for f in FEATURES if f in out.columns]
     out = out.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in base})
     derived = {
-        "lag_mean": (F.col("lag1") + F.col("lag2") + F.col("lag3")) / 3,
+        "months_before": F.least(F.col(PERIOD), F.lit(len(LAGS))).cast("double"),
         "item_mean_lag1": _ratio("item_units_lag1", "item_shops_lag1"),
         "shop_mean_lag1": _ratio("shop_units_lag1", "shop_items_lag1"),
         "new_item": (F.col("item_age") < 0).cast("double"),
@@ -197,7 +197,7 @@ def fit_periods(totals: DataFrame, tables: dict[str, DataFrame], last_train_peri
     Features only look back, so ``totals`` and ``tables`` may cover later periods too: the
     training rows use neither their labels nor their lines.
     """
-    return fit(materialize(training_rows(totals, tables, FIRST_TRAIN_PERIOD, last_train_period)))
+    return fit(training_rows(totals, tables, FIRST_TRAIN_PERIOD, last_train_period))
 
 
 def train_model(sales: DataFrame, items: DataFrame, last_train_period: int) -> tuple[PipelineModel, dict]:

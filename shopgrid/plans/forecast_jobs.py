@@ -54,6 +54,6 @@ def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, SALES)
     items = read_table(spark, tables_dir, ITEMS)
     history = sales.where(F.col(PERIOD) <= LAST_HISTORY_PERIOD)
-    totals = M.clipped_totals(history)
+    totals = materialize(M.clipped_totals(history))
     rows = M.training_rows(totals, M.feature_tables(totals, items), M.FIRST_TRAIN_PERIOD, LAST_HISTORY_PERIOD)
     return rows.select(PERIOD, SHOP, ITEM, "label", *M.FEATURES)
