@@ -16,7 +16,7 @@ from shopgrid.plans.panel_jobs import MONTHLY_ROLLUP_SQL
 from shopgrid.plans.quality_jobs import QUARANTINE_SALES_SQL, VALIDATE_SALES_SQL
 from shopgrid.sources.tables import SALES, SALES_COLUMNS, SALES_SCHEMA, table_path
 from shopgrid.storage import new_run_dir
-from shopgrid.streaming.dedup import start_dedup, start_quarantine
+from shopgrid.streaming.dedup import start_dedup, start_quarantine, stored_lines
 from shopgrid.streaming.feed import run_to_end, sales_stream
 from shopgrid.streaming.rollup import current_totals, start_monthly_rollup
 from shopgrid.streaming.validation import current_counts, start_validation_counts
@@ -37,7 +37,7 @@ def streaming_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = sales_stream(spark, table_path(tables_dir, SALES))
     out = posixpath.join(run, "distinct_lines")
     run_to_end(start_dedup(stream, out, posixpath.join(run, "checkpoint")))
-    return spark.read.schema(SALES_SCHEMA).parquet(out).select(*SALES_COLUMNS)
+    return stored_lines(spark, out).select(*SALES_COLUMNS)
 
 
 def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

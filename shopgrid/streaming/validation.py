@@ -1,8 +1,8 @@
 """Running counts of sales contract violations over the streaming feed.
 
 Per-line rules (range, non_negative, missing) are counted batch by batch. Repeats need memory of
-earlier lines, so a second query removes exact repeats with the state store and counts first
-copies; repeats are then all lines minus first copies.
+earlier lines, so a second query stores the distinct lines and counts those each batch adds;
+repeats are then all lines minus first copies.
 
 Each batch's counts are written to the partition of its batch id, replacing whatever a stopped
 attempt of the same batch left there. Spark replays a batch with the same input after a restart,
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopgrid.contract import SALES_CONTRACT, Contract
 from shopgrid.operators.validate import value_report
 from shopgrid.storage import overwrite_partitions
-from shopgrid.streaming.dedup import distinct_lines
+from shopgrid.streaming.dedup import BATCH, store_new_lines, stored_lines
 
 LINE_RULES = ("range", "non_negative", "missing")
 
@@ -53,12 +53,14 @@ def start_validation_counts(
         _store_batch(_line_counts(batch, contract), f"{counts_dir}/lines", batch_id)
 
     def firsts_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(_first_copies(batch), f"{counts_dir}/first_copies", batch_id)
+        lines_path = f"{counts_dir}/distinct_lines"
+        store_new_lines(batch, batch_id, lines_path)
+        added = stored_lines(batch.sparkSession, lines_path).where(F.col(BATCH) == batch_id)
+        _store_batch(_first_copies(added), f"{counts_dir}/first_copies", batch_id)
 
     lines = stream.writeStream.option("checkpointLocation", f"{checkpoint_dir}/lines").foreachBatch(lines_batch)
     firsts = (
-        distinct_lines(stream)
-        .writeStream.outputMode("append")
+        stream.writeStream
         .option("checkpointLocation", f"{checkpoint_dir}/first_copies")
         .foreachBatch(firsts_batch)
     )

@@ -11,7 +11,7 @@ from shopgrid.operators import panel as P
 from shopgrid.operators import validate as V
 from shopgrid.contract import SALES_CONTRACT
 from shopgrid.sources.tables import SALES_SCHEMA
-from shopgrid.streaming.dedup import start_dedup, start_quarantine
+from shopgrid.streaming.dedup import start_dedup, start_quarantine, stored_lines
 from shopgrid.streaming.feed import run_to_end, sales_stream
 from shopgrid.streaming.rollup import current_totals, merge_batch, start_monthly_rollup
 from shopgrid.streaming.validation import current_counts, start_validation_counts
@@ -72,11 +72,30 @@ def test_dedup_restart_writes_no_row_twice(spark, feed, tmp_path):
     run_to_end(start_dedup(_stream(spark, folder), out, checkpoint))
     _write_by_day(lines, folder, [2, 3])
     run_to_end(start_dedup(_stream(spark, folder), out, checkpoint))
-    got = spark.read.schema(SALES_SCHEMA).parquet(out)
+    got = stored_lines(spark, out).select(*lines.columns)
     assert got.count() == lines.distinct().count()
     assert got.exceptAll(lines.distinct()).count() == 0
 
 
+def test_repeats_are_found_in_any_file_order(spark, feed, tmp_path):
+    """One file per batch, the latest arrivals first, some files delivered twice, with a restart."""
+    lines, folder = feed
+    out, counts, checkpoint = str(tmp_path / "distinct"), str(tmp_path / "counts"), str(tmp_path / "ck")
+    delivered = None
+    for k, day in enumerate([3, 1, 2, 0, 1]):
+        part = lines.where(F.dayofmonth("recorded_at") == day + 1)
+        part.coalesce(1).write.parquet(f"{folder}/day{k}")
+        delivered = part if delivered is None else delivered.unionByName(part)
+        run_to_end(start_dedup(_stream(spark, folder), out, f"{checkpoint}/dedup"))
+        for query in start_validation_counts(_stream(spark, folder), counts, f"{checkpoint}/counts"):
+            run_to_end(query)
+    got = stored_lines(spark, out).select(*lines.columns)
+    assert got.count() == delivered.distinct().count()
+    assert got.exceptAll(delivered.distinct()).count() == 0
+    repeats = {r.rule: r.violations for r in current_counts(spark, counts).collect()}["duplicate"]
+    assert repeats == delivered.count() - delivered.distinct().count()
+
+
 def test_quarantine_routes_every_line_once(spark, feed, tmp_path):
     lines, folder = feed
     _write_by_day(lines, folder, [0, 1, 2, 3])
