@@ -138,7 +138,7 @@ def build_training_panel(
     encoded = apply_dictionary(panel, dictionary, SHOP, "shop_code", replace=True)
 
     panel_path = posixpath.join(out_dir, "panel")
-    overwrite_partitions(encoded.select(*TRAINING_COLUMNS), panel_path, (PERIOD,))
+    write_table(encoded.select(*TRAINING_COLUMNS), panel_path, (PERIOD,))
     return spark.read.schema(TRAINING_SCHEMA).parquet(panel_path).select(*TRAINING_COLUMNS)
 
 
@@ -180,17 +180,19 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_panel(sales: DataFrame, panel_path: str) -> None:
-    """Writes the dense panel partitioned by period, replacing the partitions it has rows for."""
-    overwrite_partitions(P.dense_monthly_panel(sales), panel_path, (PERIOD,))
+    """Writes the dense panel partitioned by period, in place of any earlier table."""
+    write_table(P.dense_monthly_panel(sales), panel_path, (PERIOD,))
 
 
 def refresh_panel_period(sales: DataFrame, panel_path: str, period: int) -> DataFrame:
     """Rebuilds one period of a stored panel from that period's lines alone.
 
     A period's grid and totals depend only on its own lines, so the filter goes straight to the
-    sales scan and only that period's partition is overwritten; the others are not touched.
+    sales scan and only that period's folder is replaced; the others are not touched. A period
+    whose lines are all gone ends without cells.
     """
-    store_panel(P.filter_period(sales, period), panel_path)
+    cells = P.dense_monthly_panel(P.filter_period(sales, period)).drop(PERIOD)
+    write_table(cells, posixpath.join(panel_path, f"{PERIOD}={period}"))
     spark = sales.sparkSession
     stored = spark.read.schema(PANEL_SCHEMA).parquet(panel_path).select(*PANEL_SCHEMA.fieldNames())
     return stored.where(F.col(PERIOD) == period)

@@ -79,3 +79,12 @@ def test_strict_training_panel_stops_on_a_dirty_feed(spark, tiny_dir, tmp_path):
     with pytest.raises(ValueError, match="range"):
         build_training_panel(*tables, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
+
+
+def test_refresh_of_a_period_without_lines_removes_its_cells(spark, tiny_dir, tmp_path):
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet")
+    path = str(tmp_path / "panel")
+    store_panel(sales, path)
+    others = spark.read.schema(PANEL_SCHEMA).parquet(path).where(F.col("date_block_num") != 33).count()
+    assert refresh_panel_period(sales.where(F.col("date_block_num") != 33), path, 33).count() == 0
+    assert spark.read.schema(PANEL_SCHEMA).parquet(path).count() == others
