@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# A lookup side is broadcast only while it has at most this many rows.
+# A lookup side is broadcast only while it has at most this many rows and bytes.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 << 20
+FIELD_BYTES = 16  # a value in a row, without the characters of text
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is small enough to broadcast, by its rows and the length of its text.
+
+    One aggregate, computed where the rows are; a single row reaches the driver.
+    """
+    text = [F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)) for f in df.schema if f.dataType == StringType()]
+    rows, *lengths = df.agg(F.count("*"), *text).first()
+    return rows <= max_rows and rows * FIELD_BYTES * len(df.columns) + sum(lengths) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first; otherwise a shuffle join."""
+    """Broadcast hint for a side whose size is checked first; otherwise a shuffle join."""
     return F.broadcast(df) if is_small(df, max_rows) else df
