@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.llm.text import documents, split_words, stored
+from shopgrid.llm.text import documents, stored
 
 SHINGLE_WORDS = 5
 # Sets link when 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (both sizes).
@@ -49,7 +49,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 def all_shingles(text: str | None) -> np.ndarray:
     """Hashes of the text's shingles in order."""
-    words = split_words((text or "").translate(_LOWER) if text and not text.isascii() else (text or "").lower())
+    words = (text or "").encode("utf-8", "replace").lower().split()  # of bytes, lower() changes A to Z alone
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -60,9 +60,6 @@ def all_shingles(text: str | None) -> np.ndarray:
     return _mixed(total)
 
 
-_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-
-
 def _summed(rows: DataFrame, size: int, kind: str, merge) -> np.ndarray:
     """Merge one array per partition in a tree of tasks; a few merged arrays reach the driver."""
     start = np.zeros(size, kind)

@@ -44,11 +44,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """The words as UTF-8; splitting bytes cuts at exactly the six ASCII white-space characters."""
-    return (text or "").encode("utf-8", "replace").split()
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several later steps read to shared storage, and continue from there."""
     path = new_run_dir(df.sparkSession, name)
