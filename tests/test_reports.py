@@ -63,7 +63,7 @@ def test_features_use_only_earlier_months(spark, tiny_dir):
     assert (check.lag1 - check.m.fillna(0.0)).abs().max() < 1e-9
     same = features.merge(monthly, on=["date_block_num", "shop_id", "item_id"], how="left")
     assert (same.label - same.m.fillna(0.0)).abs().max() < 1e-9
-    assert features.date_block_num.min() >= 3 and features.date_block_num.max() <= 33
+    assert set(features.date_block_num) == set(range(34))
 
 
 def test_coverage_is_the_same_on_both_pair_plans(spark, tiny_dir, monkeypatch):
