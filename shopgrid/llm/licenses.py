@@ -28,7 +28,6 @@ NOTICES = {
 MENTION = r"(?i)licen[sc]e|SPDX|public domain|redistribution"
 LEAST_COSINE = 0.6
 NOTICE_FILE_WORDS = 30  # a longer text is a work of its own, whatever notice it carries
-MAX_DEPTH = 32
 
 
 def _terms(text: Column) -> Column:
@@ -59,7 +58,7 @@ def _folders(path: Column) -> Column:
     return let(
         F.split(path, "/"),
         lambda parts: F.transform(
-            F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MAX_DEPTH))),
+            F.sequence(F.lit(1), F.size(parts)),
             lambda up: F.struct(up.alias("up"), F.array_join(F.slice(parts, 1, F.size(parts) - up), "/").alias("folder")),
         ),
     )
