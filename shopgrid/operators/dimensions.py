@@ -71,10 +71,12 @@ def merge_shop_aliases(totals: DataFrame, alias_map: DataFrame, key: str = SHOP)
     )
 
 
-def enrich(df: DataFrame, dimension: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+def enrich(
+    df: DataFrame, dimension: DataFrame, key: str, columns: list[str] | None = None, null_safe: bool = False
+) -> DataFrame:
     """Left lookup of dimension columns by ``key``; unmatched rows keep null attributes.
 
-    A null key matches nothing. Repeated dimension keys multiply rows, so check them with
+    A null key matches nothing, or with ``null_safe`` the dimension's row with a null key. Repeated dimension keys multiply rows, so check them with
     ``dimension_key_check`` first. Attribute names already in ``df`` are refused rather than
     suffixed.
     """
@@ -82,8 +84,22 @@ def enrich(df: DataFrame, dimension: DataFrame, key: str, columns: list[str] | N
     clash = [c for c in columns if c in df.columns]
     if clash:
         raise ValueError(f"lookup would duplicate columns: {clash}")
-    side = broadcast_if_small(dimension.select(key, *columns))
-    return df.join(side, key, "left").select(*df.columns, *columns)
+    side = broadcast_if_small(dimension.select(F.col(key).alias("_key"), *columns))
+    matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
+    return df.join(side, matches, "left").select(*df.columns, *columns)
+
+
+def flat_item_dimension(items: DataFrame, categories: DataFrame, unknown: str = "Unknown") -> DataFrame:
+    """Items with their category's name and parts; items without a category fall under ``unknown``.
+
+    An item whose category id is in no row keeps null names.
+    """
+    key, name = "item_category_id", "item_category_name"
+    stand_in = categories.sparkSession.createDataFrame([(None, unknown)], categories.select(key, name).schema)
+    named = categories.select(key, name).unionByName(stand_in)
+    main, minor = split_category_name(name)
+    parts = named.withColumn("main_category", main).withColumn("minor_category", minor)
+    return enrich(items.select("item_id", "item_name", key), parts, key, null_safe=True)
 
 
 def dimension_key_check(table_name: str, df: DataFrame, key: str) -> DataFrame:

@@ -21,6 +21,7 @@ INTEGER_TYPES: tuple[tuple[str, int, int], ...] = (
     ("int", -(2**31), 2**31 - 1),
     ("bigint", -(2**63), 2**63 - 1),
 )
+MAX_FLOAT = (2 - 2**-23) * 2.0**127  # largest finite 32-bit floating number
 # Storage width in bytes of each narrowable type.
 TYPE_WIDTH: dict[str, int] = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8}
 
@@ -121,3 +122,56 @@ def narrow_table(df: DataFrame) -> tuple[DataFrame, list[NarrowedColumn]]:
     """The table with narrowed numeric types, and the per-column report."""
     plan = narrowing_plan(df)
     return apply_narrowing(df, plan), plan
+
+
+def narrow_floats_by_range(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Floating columns stored in 32 bits wherever their range fits, and what precision that costs.
+
+    Unlike ``narrow_table`` this may round values. The report has one row per floating column:
+    the chosen type, the values that rounding changes and the largest change.
+    """
+    columns = [f.name for f in df.schema.fields if is_floating(f.dataType)]
+    aggs = []
+    for i, c in enumerate(columns):
+        value = masked(c).cast("double")
+        error = F.abs(value - value.cast("float").cast("double"))
+        aggs += [
+            F.coalesce((F.min(value) > -MAX_FLOAT) & (F.max(value) < MAX_FLOAT), F.lit(False)).alias(f"_fits{i}"),
+            F.count_if(error > 0).alias(f"_changed{i}"),
+            F.max(error).alias(f"_error{i}"),
+        ]
+    row = df.agg(F.count("*").alias("_rows"), *aggs).first()
+    fits = {c: row[f"_fits{i}"] for i, c in enumerate(columns)}
+    report = df.sparkSession.createDataFrame(
+        [
+            (c, "float", row[f"_changed{i}"], row[f"_error{i}"]) if fits[c] else (c, "double", 0, 0.0)
+            for i, c in enumerate(columns)
+        ],
+        "column_name string, new_type string, changed_values bigint, max_error double",
+    )
+    narrowed = df.select(*[F.col(c).cast("float").alias(c) if fits.get(c) else F.col(c) for c in df.columns])
+    return narrowed, report
+
+
+def column_summary(table_name: str, df: DataFrame) -> DataFrame:
+    """(table_name, column_name, data_type, rows, missing, text_length) per column, in one aggregate.
+
+    ``text_length`` totals the characters of a text column and is null for other types.
+    """
+    fields = df.schema.fields
+    aggs = [F.count("*").alias("_rows")]
+    for i, f in enumerate(fields):
+        length = F.sum(F.length(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("bigint")
+        aggs += [F.count_if(missing(f.name, f.dataType)).alias(f"_missing{i}"), length.alias(f"_length{i}")]
+    rows = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("_rows").alias("rows"),
+            F.col(f"_missing{i}").alias("missing"),
+            F.col(f"_length{i}").alias("text_length"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))

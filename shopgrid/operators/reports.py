@@ -8,7 +8,7 @@ shop or item is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgrid.contract import ITEM, PERIOD, PRICE, SHOP, TARGET, TARGET_RANGE, UNITS
@@ -174,21 +174,22 @@ def late_rows_report(sales: DataFrame) -> DataFrame:
 def resent_lines(sales: DataFrame, arrival: str = "recorded_at") -> DataFrame:
     """Per period: lines, distinct lines, distinct sales ignoring arrival time, and the differences.
 
-    The distinct lines are computed once; the distinct sales are a second grouping of that
-    already reduced set.
+    Each grouping reads the one before it: lines, then sales, then periods.
     """
     columns = sales.columns
-    sale_columns = [c for c in columns if c != arrival]
-    lines = sales.where(F.col(PERIOD).isNotNull()).groupBy(*columns).agg(F.count("*").alias("_n"))
-    per_line = lines.groupBy(PERIOD).agg(
-        F.sum("_n").cast("bigint").alias("lines"), F.count("*").alias("distinct_lines")
+    lines = sales.where(F.col(PERIOD).isNotNull()).groupBy(*columns).agg(F.count("*").alias("_rows"))
+    per_sale = lines.groupBy(*[c for c in columns if c != arrival]).agg(
+        F.sum("_rows").alias("_rows"), F.count("*").alias("_lines")
     )
-    per_sale = lines.select(*sale_columns).distinct().groupBy(PERIOD).agg(F.count("*").alias("distinct_sales"))
     return (
-        per_line.join(per_sale, PERIOD)
+        per_sale.groupBy(PERIOD)
+        .agg(
+            F.sum("_rows").alias("lines"),
+            F.sum("_lines").alias("distinct_lines"),
+            F.count("*").alias("distinct_sales"),
+        )
         .withColumn("exact_repeats", F.col("lines") - F.col("distinct_lines"))
         .withColumn("resent_lines", F.col("distinct_lines") - F.col("distinct_sales"))
-        .select(PERIOD, "lines", "distinct_lines", "distinct_sales", "exact_repeats", "resent_lines")
     )
 
 
@@ -273,38 +274,36 @@ def monthly_overview(sales: DataFrame) -> DataFrame:
 PRICE_OUTLIER_FACTOR = 10.0
 
 
-def item_price_profile(
-    sales: DataFrame, outlier_factor: float = PRICE_OUTLIER_FACTOR, accuracy: int = 10_000
-) -> DataFrame:
+def item_price_profile(sales: DataFrame, outlier_factor: float = PRICE_OUTLIER_FACTOR) -> DataFrame:
     """Per (period, item): lines, priced lines, price range, median and outlying prices.
 
-    A priced line has a price that is present and above 0. The median is a percentile sketch
-    (bounded memory per group, merged across tasks); outliers are priced lines above
-    ``outlier_factor`` times that median, which flags the six-figure typing errors of the feed.
-    Lines are first reduced to a price histogram per (period, item), so the join with the medians
-    meets one row per distinct price: a hot item with millions of lines contributes only its
-    distinct prices.
+    A priced line has a price that is present and above 0. Outliers are priced lines above
+    ``outlier_factor`` times the (lower) median, which flags the six-figure typing errors of the
+    feed. Lines are first reduced to a price histogram per (period, item), so a hot item with
+    millions of lines contributes only its distinct prices; the median is read off its running count.
     """
-    keyed = with_keys(sales, (PERIOD, ITEM)).withColumn("_price", masked(PRICE))
-    priced = F.col("_price").isNotNull() & (F.col("_price") > 0)
-    medians = (
-        keyed.where(priced)
-        .groupBy(PERIOD, ITEM)
-        .agg(F.percentile_approx("_price", 0.5, accuracy).alias("median_price"))
+    histogram = (
+        with_keys(sales, (PERIOD, ITEM))
+        .select(PERIOD, ITEM, masked(PRICE).alias("_price"))
+        .groupBy(PERIOD, ITEM, "_price")
+        .agg(F.count("*").alias("_n"))
     )
-    histogram = keyed.groupBy(PERIOD, ITEM, "_price").agg(F.count("*").alias("_n"))
-    outlier = priced & (F.col("_price") > F.col("median_price") * F.lit(outlier_factor))
-    return (
-        histogram.join(medians, [PERIOD, ITEM], "left")
-        .groupBy(PERIOD, ITEM)
-        .agg(
-            F.sum("_n").cast("bigint").alias("lines"),
-            F.coalesce(F.sum(F.when(priced, F.col("_n"))), F.lit(0)).cast("bigint").alias("priced_lines"),
-            F.min(F.when(priced, F.col("_price"))).alias("min_price"),
-            F.max(F.when(priced, F.col("_price"))).alias("max_price"),
-            F.first("median_price", ignorenulls=True).alias("median_price"),
-            F.coalesce(F.sum(F.when(outlier, F.col("_n"))), F.lit(0)).cast("bigint").alias("outlier_lines"),
-        )
+    # A null price fails the comparison, so unpriced lines count for ``lines`` alone.
+    priced = F.when(F.col("_price") > 0, F.col("_n"))
+    group = Window.partitionBy(PERIOD, ITEM)
+    halves = histogram.withColumn("_half", F.sum(priced).over(group) / 2).withColumn(
+        "_upto", F.sum(priced).over(group.orderBy("_price"))
+    )
+    reached = (F.col("_price") > 0) & (F.col("_upto") >= F.col("_half"))
+    medians = halves.withColumn("median_price", F.min(F.when(reached, F.col("_price"))).over(group))
+    outlier = F.col("_price") > F.col("median_price") * F.lit(outlier_factor)
+    return medians.groupBy(PERIOD, ITEM).agg(
+        F.sum("_n").alias("lines"),
+        F.coalesce(F.sum(priced), F.lit(0)).alias("priced_lines"),
+        F.min(F.when(F.col("_price") > 0, F.col("_price"))).alias("min_price"),
+        F.max(F.when(F.col("_price") > 0, F.col("_price"))).alias("max_price"),
+        F.first("median_price").alias("median_price"),
+        F.coalesce(F.sum(F.when(outlier, F.col("_n"))), F.lit(0)).alias("outlier_lines"),
     )
 
 

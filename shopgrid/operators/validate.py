@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from shopgrid.contract import ROW_NON_NEGATIVE, ROW_RANGES, Contract
 from shopgrid.functions.columns import is_numeric, missing
-from shopgrid.operators.profile import column_bounds
+from shopgrid.operators.profile import TYPE_WIDTH, column_bounds
 
 RULES = ("required", "type", "range", "non_negative", "missing", "duplicate")
 REPORT_SCHEMA = "rule string, column_name string, violations bigint"
@@ -54,10 +54,10 @@ def column_types(df: DataFrame, declared: dict[str, str]) -> list[tuple[str, str
     return out
 
 
-def out_of_range(c: str, dtype: T.DataType, lo: float, hi: float) -> Column:
-    """Present value outside the inclusive bounds, compared in double precision."""
+def out_of_range(c: str, dtype: T.DataType, lo: float | None, hi: float | None) -> Column:
+    """Present value outside the inclusive bounds, compared in double precision; null bounds allow any."""
     v = F.col(c).cast("double")
-    return ~missing(c, dtype) & ((v < F.lit(float(lo))) | (v > F.lit(float(hi))))
+    return ~missing(c, dtype) & ((v < F.lit(lo).cast("double")) | (v > F.lit(hi).cast("double")))
 
 
 def negative(c: str) -> Column:
@@ -176,7 +176,7 @@ def learned_contract(df: DataFrame, base: Contract | None = None) -> Contract:
     """Fill a contract's unset parts from data: exact types, and bounds of numeric columns.
 
     ``None`` means learn, ``{}`` means skip; parts already given are kept as they are, so
-    fitting twice keeps what was learned first.
+    fitting twice keeps what was learned first. A numeric column without values gets null bounds.
     """
     base = base or Contract(column_types=None, value_ranges=None)
     types = base.column_types
@@ -184,11 +184,7 @@ def learned_contract(df: DataFrame, base: Contract | None = None) -> Contract:
         types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     ranges = base.value_ranges
     if ranges is None:
-        ranges = {
-            r["column_name"]: (r["min_value"], r["max_value"])
-            for r in column_bounds(df).collect()
-            if r["min_value"] is not None
-        }
+        ranges = {r["column_name"]: (r["min_value"], r["max_value"]) for r in column_bounds(df).collect()}
     return replace(base, column_types=types, value_ranges=ranges)
 
 
@@ -212,7 +208,7 @@ def contract_from_table(rows: DataFrame, table_name: str) -> Contract:
     return Contract(
         column_types={r["column_name"]: r["data_type"] for r in picked},
         value_ranges={
-            r["column_name"]: (r["min_value"], r["max_value"]) for r in picked if r["min_value"] is not None
+            r["column_name"]: (r["min_value"], r["max_value"]) for r in picked if r["data_type"] in TYPE_WIDTH
         },
     )
 

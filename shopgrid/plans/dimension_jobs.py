@@ -243,3 +243,21 @@ UNMATCHED_KEYS_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def flat_item_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items with category names and parts, those without a category under a named unknown one."""
+    return D.flat_item_dimension(read_table(spark, tables_dir, ITEMS), read_table(spark, tables_dir, CATEGORIES))
+
+
+FLAT_ITEM_DIMENSION_SQL = """
+WITH c AS (SELECT item_category_id, item_category_name FROM item_categories UNION ALL SELECT NULL, 'Unknown')
+SELECT i.item_id, i.item_name, i.item_category_id, c.item_category_name,
+       trim(CASE WHEN position(' - ' IN c.item_category_name) > 0
+                 THEN substr(c.item_category_name, 1, position(' - ' IN c.item_category_name) - 1)
+                 ELSE c.item_category_name END) AS main_category,
+       trim(CASE WHEN position(' - ' IN c.item_category_name) > 0
+                 THEN substr(c.item_category_name, position(' - ' IN c.item_category_name) + 3)
+                 ELSE c.item_category_name END) AS minor_category
+FROM item_catalog i LEFT JOIN c ON i.item_category_id IS NOT DISTINCT FROM c.item_category_id
+"""

@@ -206,3 +206,18 @@ def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TAG_SCORING_PERIOD_SQL = "SELECT ID, shop_id, item_id, 34 AS date_block_num FROM scoring_set"
 DROP_COLUMNS_SQL = "SELECT 34 AS date_block_num, shop_id, item_id FROM scoring_set"
+
+
+# What readers of the sales lines outside the panel call these columns.
+CONSUMER_NAMES = {"date_block_num": "period", "item_price": "unit_price", "item_cnt_day": "units"}
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines under the column names that their consumers expect."""
+    return P.rename_columns(read_table(spark, tables_dir, SALES), CONSUMER_NAMES)
+
+
+RENAME_COLUMNS_SQL = """
+SELECT sale_date, date_block_num AS period, shop_id, item_id, item_price AS unit_price, item_cnt_day AS units, recorded_at
+FROM daily_sales
+"""

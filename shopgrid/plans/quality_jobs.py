@@ -411,3 +411,23 @@ FROM ({parts}) WHERE old_type IN ({kinds_sql})"""
 NARROW_TABLE_SQL = _narrowing_sql(("tinyint", "smallint", "int", "bigint", "float", "double"))
 NARROW_INTEGERS_SQL = _narrowing_sql(("tinyint", "smallint", "int", "bigint"))
 NARROW_FLOATS_SQL = _narrowing_sql(("float", "double"))
+
+
+def range_narrowing_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales feed stored with measures narrowed by range alone, and the precision that costs."""
+    narrowed, report = T.narrow_floats_by_range(read_table(spark, tables_dir, SALES))
+    write_table(narrowed, posixpath.join(new_run_dir(spark, "range_narrowing"), SALES))
+    return report
+
+
+def _range_loss_sql(column: str) -> str:
+    largest = "340282346638528859811704183484516925440::DOUBLE"
+    return f"""SELECT '{column}' AS column_name, CASE WHEN fits THEN 'float' ELSE 'double' END AS new_type,
+       CASE WHEN fits THEN changed ELSE 0 END AS changed_values, CASE WHEN fits THEN error ELSE 0.0 END AS max_error
+FROM (SELECT coalesce(min(v) > -{largest} AND max(v) < {largest}, false) AS fits,
+             count(*) FILTER (WHERE TRY_CAST(v AS FLOAT)::DOUBLE <> v) AS changed,
+             max(abs(v - TRY_CAST(v AS FLOAT)::DOUBLE)) AS error
+      FROM (SELECT {column} AS v FROM daily_sales WHERE NOT isnan({column})))"""
+
+
+RANGE_NARROWING_LOSS_SQL = f"{_range_loss_sql('item_price')} UNION ALL {_range_loss_sql('item_cnt_day')}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -286,6 +287,22 @@ def ingest_sources(
     )
 
 
+def load_undeclared_sources(
+    spark: SparkSession, sources: dict[str, str], out_dir: str, null_tokens: dict[str, tuple[str, ...]]
+) -> DataFrame:
+    """Stores delimited files as tables with the types found in their values, and reports them.
+
+    ``sources`` maps table names to file paths; ``null_tokens`` maps column names to texts that
+    mean missing. One row per column: its type, records, missing values and characters of text.
+    """
+    reports = []
+    for name, path in sources.items():
+        stored = posixpath.join(out_dir, name)
+        write_table(read_csv(spark, path, null_tokens=null_tokens), stored)
+        reports.append(T_.column_summary(name, spark.read.parquet(stored)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shopgrid.plans import demand_jobs as M
 from shopgrid.plans import dimension_jobs as D
 from shopgrid.plans import panel_jobs as P
 from shopgrid.plans import quality_jobs as Q
@@ -72,6 +73,15 @@ CASES = [
     (S.training_panel, S.TRAINING_PANEL_SQL),
     (S.panel_period_refresh, S.PANEL_PERIOD_REFRESH_SQL),
     (S.monthly_totals_upsert, S.MONTHLY_TOTALS_UPSERT_SQL),
+    (P.rename_columns, P.RENAME_COLUMNS_SQL),
+    (D.flat_item_dimension, D.FLAT_ITEM_DIMENSION_SQL),
+    (Q.range_narrowing_loss, Q.RANGE_NARROWING_LOSS_SQL),
+    (M.demand_classes, M.DEMAND_CLASSES_SQL),
+    (M.shop_sales_gaps, M.SHOP_SALES_GAPS_SQL),
+    (M.scoring_prices, M.SCORING_PRICES_SQL),
+    (M.restated_panel_cells, M.RESTATED_PANEL_CELLS_SQL),
+    (M.target_mean_features, M.TARGET_MEAN_FEATURES_SQL),
+    (M.cold_start_forecast, M.COLD_START_FORECAST_SQL),
     (ST.streaming_monthly_rollup, ST.STREAMING_MONTHLY_ROLLUP_SQL),
     (ST.streaming_dedup, ST.STREAMING_DEDUP_SQL),
     (ST.streaming_quarantine, ST.STREAMING_QUARANTINE_SQL),

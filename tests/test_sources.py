@@ -34,6 +34,19 @@ def test_null_tokens_apply_to_every_column(spark, tmp_path):
     assert df.schema == SCHEMAS["item_catalog"]
 
 
+def test_line_breaks_inference_and_tokens_of_one_column(spark, tmp_path):
+    # Made-up catalog lines for the test; one title is the very text that means "missing" elsewhere.
+    path = tmp_path / "items.csv"
+    path.write_text('id,title,price,note,code\n1,"NA",NA,,7\n2,"two\nlines, ""x""",1.5,,08\n3,"",2,,\n', encoding="utf-8")
+    df = read_csv(spark, str(path), null_tokens={"price": ("NA",)})
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema] == [
+        ("id", "bigint"), ("title", "string"), ("price", "double"), ("note", "double"), ("code", "bigint"),
+    ]
+    assert sorted(tuple(r) for r in df.collect()) == [
+        (1, "NA", None, None, 7), (2, 'two\nlines, "x"', 1.5, None, 8), (3, "", 2.0, None, None),
+    ]
+
+
 def test_round_trip_of_the_catalog(spark, tiny_dir, tmp_path):
     items = spark.read.parquet(f"{tiny_dir}/item_catalog.parquet")
     out = str(tmp_path / "catalog")
