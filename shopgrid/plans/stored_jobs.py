@@ -129,17 +129,13 @@ def build_training_panel(
         V.raise_first_failure(report)
     write_table(spark.createDataFrame(report, V.REPORT_SCHEMA), posixpath.join(out_dir, "validation"))
 
-    history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
-    panel = training_columns(sales, scoring, shops, items, categories)
-
-    seen_shops = P.with_keys(history.select(*CELL_KEYS)).select(SHOP).unionByName(scoring.select(SHOP))
+    totals = history_totals(sales)
     codes_path = posixpath.join(out_dir, "shop_codes")
-    write_table(build_dictionary(seen_shops, SHOP, "shop_code"), codes_path)
-    dictionary = spark.read.parquet(codes_path)
-    encoded = apply_dictionary(panel, dictionary, SHOP, "shop_code", replace=True)
+    write_table(build_dictionary(totals.select(SHOP).unionByName(scoring.select(SHOP)), SHOP, "shop_code"), codes_path)
+    codes = spark.read.parquet(codes_path)
 
     panel_path = posixpath.join(out_dir, "panel")
-    write_table(encoded.select(*TRAINING_COLUMNS), panel_path, (PERIOD,))
+    write_table(training_columns(totals, scoring, shops, items, categories, codes), panel_path, (PERIOD,))
     return spark.read.schema(TRAINING_SCHEMA).parquet(panel_path).select(*TRAINING_COLUMNS)
 
 
@@ -156,28 +152,41 @@ def training_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def history_totals(sales: DataFrame) -> DataFrame:
+    """Stored monthly totals of the history periods."""
+    return materialize(P.monthly_rollup(P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)))
+
+
 def training_columns(
-    sales: DataFrame, scoring: DataFrame, shops: DataFrame, items: DataFrame, categories: DataFrame
+    totals: DataFrame,
+    scoring: DataFrame,
+    shops: DataFrame,
+    items: DataFrame,
+    categories: DataFrame,
+    shop_codes: DataFrame | None = None,
 ) -> DataFrame:
     """The panel with scoring rows and attributes, projected to the eight training columns.
 
-    City and category codes are looked up on the grid's shop and item sides before the grid is
-    generated, and on the scoring requests separately, so no lookup runs at panel size. Shop ids
-    are still raw here; ``build_training_panel`` replaces them by their codes.
+    City, category and shop codes are looked up on the grid's shop and item sides before the grid
+    is generated, and on the scoring requests separately, so no lookup runs at panel size. With
+    ``shop_codes``, which must hold every shop of both, the codes take the place of the shop ids.
     """
-    cities, item_attributes = attribute_tables(shops, items, categories)
-    history = P.filter_period(sales, FIRST_PERIOD, LAST_HISTORY_PERIOD)
-    totals = materialize(P.monthly_rollup(history))
-    cells = P.grid_with_totals(totals, shop_attributes=cities, item_attributes=item_attributes)
+    shop_attributes, item_attributes = attribute_tables(shops, items, categories)
+    if shop_codes is not None:
+        shop_attributes = shop_codes.join(broadcast_if_small(shop_attributes), SHOP, "left")
+    cells = P.grid_with_totals(totals, shop_attributes=shop_attributes, item_attributes=item_attributes)
     panel = P.clip_target(P.fill_missing(cells))
-    requests = D.enrich(D.enrich(P.scoring_rows(scoring), cities, SHOP), item_attributes, ITEM)
-    return P.select_features(panel, TRAINING_COLUMNS).unionByName(P.select_features(requests, TRAINING_COLUMNS))
+    requests = D.enrich(D.enrich(P.scoring_rows(scoring), shop_attributes, SHOP), item_attributes, ITEM)
+    rows = panel.unionByName(requests)
+    if shop_codes is not None:
+        rows = rows.withColumn(SHOP, F.col("shop_code"))
+    return P.select_features(rows, TRAINING_COLUMNS)
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight training columns of the panel with scoring rows, before shop ids are encoded."""
     tables = {name: read_table(spark, tables_dir, name) for name in TABLES}
-    return training_columns(tables[SALES], tables[SCORING], tables[SHOPS], tables[ITEMS], tables[CATEGORIES])
+    return training_columns(history_totals(tables[SALES]), tables[SCORING], tables[SHOPS], tables[ITEMS], tables[CATEGORIES])
 
 
 def store_panel(sales: DataFrame, panel_path: str) -> None:

@@ -7,7 +7,9 @@ month and nothing is held in executor memory between batches: the stored table i
 
 Every rewritten partition records the id of the batch it last applied. Spark replays an
 unfinished batch with the same id and the same input after a restart, and the merge skips the
-partitions that already carry that id, so no line is counted twice and none is lost.
+partitions that already carry that id, so no line is counted twice and none is lost. Batch ids mean
+something only within one checkpoint, so the table also names it, and a stream with another
+checkpoint is refused.
 """
 
 from __future__ import annotations
@@ -28,12 +30,16 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("item_id", T.LongType()),
         T.StructField(TARGET, T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("checkpoint", T.StringType()),
     ]
 )
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Adds one micro-batch's monthly sums to the stored totals, partition by partition."""
+def merge_batch(batch: DataFrame, batch_id: int, table_path: str, checkpoint: str = "") -> None:
+    """Adds one micro-batch's monthly sums to the stored totals, partition by partition.
+
+    Raises ``ValueError`` when a partition was filled by a stream with another checkpoint.
+    """
     spark = batch.sparkSession
     delta = materialize(monthly_rollup(batch))
     touched = [r[PERIOD] for r in delta.select(PERIOD).distinct().collect()]
@@ -42,10 +48,14 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     stored = None
     if table_exists(spark, table_path):
         stored = spark.read.schema(TOTALS_SCHEMA).parquet(table_path).where(F.col(PERIOD).isin(touched))
-        applied = {
-            r[PERIOD]: r["last"]
-            for r in stored.groupBy(PERIOD).agg(F.max("batch_id").alias("last")).collect()
-        }
+        marks = stored.groupBy(PERIOD).agg(
+            F.max("batch_id").alias("last"), F.collect_set("checkpoint").alias("checkpoints")
+        )
+        applied = {}
+        for r in marks.collect():
+            if r["checkpoints"] != [checkpoint]:
+                raise ValueError(f"{table_path} belongs to the stream with checkpoint {r['checkpoints']}, not {checkpoint!r}")
+            applied[r[PERIOD]] = r["last"]
         touched = [p for p in touched if applied.get(p, -1) < batch_id]
         if not touched:
             return
@@ -56,6 +66,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
         fresh.groupBy(*CELL_KEYS)
         .agg(F.sum(TARGET).alias(TARGET))
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .withColumn("checkpoint", F.lit(checkpoint))
     )
     overwrite_partitions(materialize(merged), table_path, (PERIOD,))
 
@@ -66,7 +77,7 @@ def start_monthly_rollup(
     """Starts the roll-up; with ``available_now`` it stops after taking all current input."""
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table_path))
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table_path, checkpoint_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

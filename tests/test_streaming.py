@@ -136,3 +136,14 @@ def test_replayed_batch_is_not_counted_twice(spark, feed, tmp_path):
     got = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in current_totals(spark, table).collect()}
     expected = {(r.date_block_num, r.shop_id, r.item_id): r.item_cnt_month for r in P.monthly_rollup(lines).collect()}
     assert got == expected
+
+
+def test_totals_refuse_another_checkpoint(spark, tiny_dir, tmp_path):
+    sales = spark.read.parquet(f"{tiny_dir}/daily_sales.parquet").where("date_block_num = 3")
+    path = str(tmp_path / "totals")
+    merge_batch(sales, 5, path, "first")
+    with pytest.raises(ValueError, match="belongs to the stream"):
+        merge_batch(sales, 0, path, "second")
+    before = sorted(tuple(r) for r in current_totals(spark, path).collect())
+    merge_batch(sales, 5, path, "first")
+    assert sorted(tuple(r) for r in current_totals(spark, path).collect()) == before
