@@ -116,12 +116,15 @@ def _bloom_cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def hubs(sets: DataFrame) -> DataFrame:
     """Distinct (hub, node) of nodes that share a prefix shingle with another node."""
     tokens = sets.where(F.col("n") > 0).select("node", F.posexplode("prefix").alias("place", "token"))
-    first = F.min(F.struct("place", "node"))
+    # Place, then node, in one number: a hash aggregate holds numbers but not structs. Equal ranks
+    # of different nodes only mean that either may be the hub.
+    rank = F.shiftleft(F.least("place", F.lit((1 << 24) - 1)).cast("long"), 39) + F.col("node").bitwiseAND(F.lit((1 << 39) - 1))
+    first = F.min_by("node", rank)
     shared = stored(
         tokens.groupBy("token")
-        .agg(first.alias("first"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .agg(first.alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
         .where(F.col("low") < F.col("high"))
-        .select("token", F.col("first.node").alias("hub")),
+        .select("token", "hub"),
         "shared-shingles",
     )
 
