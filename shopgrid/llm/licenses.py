@@ -1,12 +1,16 @@
 """Licences of files, from notices in their text and from licence files in folders above them.
 
 Lines that mention a licence are compared with short notices of well-known licences by the cosine
-of their TF-IDF vectors. A file whose whole text is little more than such a notice governs its
-folder: files without a notice of their own take the licence of the nearest folder above them.
+of their TF-IDF vectors, and whole texts with the full licence texts in ``license_texts``. A file
+whose whole text is little more than a notice or a licence governs its folder: files without a
+notice of their own take the licence of the nearest folder above them.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,31 +30,44 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 MENTION = r"(?i)licen[sc]e|SPDX|public domain|redistribution"
+LICENSE_TEXT = r"(?i)licen[sc]e|public domain|redistribution|permission to use"  # each full text has one of these
 LEAST_COSINE = 0.6
-NOTICE_FILE_WORDS = 30  # a longer text is a work of its own, whatever notice it carries
+LEAST_TEXT_COSINE = 0.85  # leaves room for a title and small changes; other versions of a licence stay below
+COMMON_WEIGHT = 0.5  # of words that all licence texts have; without it the few others decide alone
+HOLDER = r"(?im)^.*copyright *(?:\(c\)|\x{a9}|[0-9]{4}).*$"  # names and years, which no template can hold
+NOTICE_FILE_WORDS = 30  # a longer text is a work of its own, unless it is a licence's full text
+
+
+@cache
+def license_texts() -> dict[str, str]:
+    """Full licence texts by SPDX identifier."""
+    return {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 
 
 def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^a-z0-9.\-]+|\.(?=\s|$)"), "")
 
 
-def match_notices(notices: DataFrame, keys: list[str], line: str) -> DataFrame:
-    """Best licence and its cosine for each distinct ``keys`` whose line is near enough to a notice."""
+def match_notices(notices: DataFrame, keys: list[str], line: str, known: dict[str, str] = NOTICES, least: float = LEAST_COSINE, common: float = 0.0) -> DataFrame:
+    """Best licence and its cosine for each distinct ``keys`` whose line is near enough to a known notice.
+
+    ``common`` is added to the weight of every word.
+    """
     spark = notices.sparkSession
-    templates = spark.createDataFrame(list(NOTICES.items()), "license string, notice string").select("license", F.explode(_terms(F.col("notice"))).alias("term"))
+    templates = spark.createDataFrame(list(known.items()), "license string, notice string").select("license", F.explode(_terms(F.col("notice"))).alias("term"))
     counts = templates.groupBy("license", "term").agg(F.count("*").alias("tf"))
-    rarity = counts.groupBy("term").agg(F.log(F.lit(1.0 + len(NOTICES)) / F.count("*")).alias("idf"))
+    rarity = counts.groupBy("term").agg((F.log(F.lit(1.0 + len(known)) / F.count("*")) + common).alias("idf"))
     weights = counts.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     # The templates are constants, so their vectors are a small table by construction.
     vectors = F.broadcast(weights.join(norms, "license").select("term", "license", "idf", (F.col("weight") / F.col("norm")).alias("share")))
-    unknown = F.log(F.lit(1.0 + len(NOTICES)))
+    unknown = F.log(F.lit(1.0 + len(known))) + common
     terms = notices.select(*keys, F.explode(_terms(F.col(line))).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
     weighted = terms.join(F.broadcast(rarity), "term", "left").withColumn("value", F.col("n") * F.coalesce("idf", unknown))
     length = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     products = weighted.select(*keys, "term", "value").join(vectors, "term").groupBy(*keys, "license").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
     scored = products.join(length, keys).select(*keys, F.struct((F.col("dot") / F.col("length")).alias("cosine"), "license").alias("best"))
-    return scored.groupBy(*keys).agg(F.max("best").alias("best")).where(F.col("best.cosine") >= LEAST_COSINE).select(*keys, "best.license", "best.cosine")
+    return scored.groupBy(*keys).agg(F.max("best").alias("best")).where(F.col("best.cosine") >= least).select(*keys, "best.license", "best.cosine")
 
 
 def _folders(path: Column) -> Column:
@@ -78,13 +95,21 @@ def scan_licenses(files: DataFrame, key: str, path: str = "path", text: str = "t
         "licence-lines",
     )
     notices = read.select("_key", F.explode("_lines").alias("_line")).distinct()
+    # A licence's text may quote the notice of another licence, so the match of the whole text counts first.
+    texts = (
+        files.where(F.col(text).rlike(LICENSE_TEXT)).select(F.col(key).alias("_key"), F.regexp_replace(text, HOLDER, "").alias("_text"))
+        .distinct().withColumn("_hash", F.xxhash64("_text"))
+    )
+    of_text = match_notices(texts, ["_key", "_hash"], "_text", license_texts(), LEAST_TEXT_COSINE, COMMON_WEIGHT)
+    of_line = match_notices(notices.withColumn("_hash", F.xxhash64("_line")), ["_key", "_hash"], "_line")
     own = stored(
-        match_notices(notices.withColumn("_hash", F.xxhash64("_line")), ["_key", "_hash"], "_line")
-        .groupBy("_key").agg(F.max(F.struct("cosine", "license")).alias("own")),
+        of_text.withColumn("whole", F.lit(True)).unionByName(of_line.withColumn("whole", F.lit(False)))
+        .groupBy("_key").agg(F.max(F.struct("whole", "cosine", "license")).alias("best"))
+        .select("_key", F.col("best.whole").alias("whole"), F.struct("best.cosine", "best.license").alias("own")),
         "own-licences",
     )
     governing = (
-        read.where("_short").select("_key", "_path").join(own, "_key")
+        read.select("_key", "_path", "_short").join(own, "_key").where(F.col("_short") | F.col("whole"))
         .select(F.get(_folders(F.col("_path")), F.lit(0))["folder"].alias("folder"), "own")
         .groupBy("folder").agg(F.max("own").alias("of_folder"))
     )
