@@ -1,7 +1,7 @@
 """Licences of files, from notices in their text and from licence files in folders above them.
 
-Lines that mention a licence are compared with short notices of well-known licences by the cosine
-of their TF-IDF vectors, and whole texts with the full licence texts in ``license_texts``. A file
+Short runs of words that may name a licence are compared with the names of well-known licences by
+the cosine of their TF-IDF vectors, and whole texts with the full licence texts in ``license_texts``. A file
 whose whole text is little more than a notice or a licence governs its folder: files without a
 notice of their own take the licence of the nearest folder above them.
 """
@@ -16,22 +16,63 @@ from pyspark.sql import functions as F
 
 from shopgrid.llm.text import let, stored, whole_text
 
-# Customary notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD License",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Released into the public domain under the CC0 1.0 Universal licence",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+# Words of notices that say nothing about which licence it is.
+WORDING = (
+    "license licensed licenses released distributed available provided governed subject use is under to into the terms and conditions "
+    "of a an this that either or v version style source code file spdx-license-identifier"
+).split()
+
+
+def _gnu(short: str, kind: str, *versions: str) -> dict[str, list[str]]:
+    title = f"GNU {kind} General Public License"
+    return {
+        f"{short}-{v}": [
+            *(f"{short}-{v}{suffix}" for suffix in ("", "-only", "-or-later", "+")),
+            *(f"{short}{n}" for n in (f" {v}", f"v{v}", f"v{v.removesuffix('.0')}")),
+            *(f"{title} {n}" for n in (f"version {v.removesuffix('.0')}", f"v{v}", f"v{v.removesuffix('.0')}")),
+            f"{title} as published by the Free Software Foundation, either version {v.removesuffix('.0')}",
+        ]
+        for v in versions
+    }
+
+
+def _creative_commons(short: str, title: str) -> dict[str, list[str]]:
+    return {
+        f"CC-{short}-{v}": [f"CC-{short}-{v}", f"CC {short} {v}", f"Creative Commons {title} {v}", f"Creative Commons {title} {v} International"]
+        for v in ("2.0", "3.0", "4.0")
+    }
+
+
+# What notices call each licence, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0", "Apache Software License 2.0"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause", "Simplified BSD"],
+    "BSD-3-Clause": [
+        "BSD-3-Clause", "BSD 3-Clause", "BSD", "BSD-style", "New BSD", "Modified BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ],
+    "CC0-1.0": ["CC0-1.0", "CC0", "CC0 1.0", "public domain CC0 1.0 Universal"],
+    "ISC": ["ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose"],
+    "MIT": ["MIT", "MIT MIT", "MIT/X11", "Expat", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "MPL-2.0": ["MPL-2.0", "MPL 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": ["Unlicense", "This is free and unencumbered software released into the public domain"],
+    **_gnu("AGPL", "Affero", "3.0"),
+    **_gnu("GPL", "", "2.0", "3.0"),
+    **_gnu("LGPL", "Lesser", "2.1", "3.0"),
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
 }
-MENTION = r"(?i)licen[sc]e|SPDX|public domain|redistribution"
+NOTICES = [(license, name) for license, names in NAMES.items() for name in names]
+MENTION = r"(?i)licen[sc]e|SPDX|public domain|redistribution|permission (?:is|to)"
+FIELD = r"license[^a-z0-9]{0,3}[:=]|@license"  # as in package files and comment tags
+# Where a notice names its licence, with up to 20 words from there on; in lower case, words one space apart.
+NAMED = (
+    r"(?=(?<![^ ])(spdx-license-identifier [^ ]+|[^ ]+ licensed(?! [^ ]*under)"
+    r"|(?:license=|under|governed by|subject to|public domain|free and unencumbered|permission (?:is|to)|redistribution and)(?: [^ ]+){1,20}))"
+)
 LICENSE_TEXT = r"(?i)licen[sc]e|public domain|redistribution|permission to use"  # each full text has one of these
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.72  # one foreign word beside a one-word name gives 0.71
 LEAST_TEXT_COSINE = 0.85  # leaves room for a title and small changes; other versions of a licence stay below
 COMMON_WEIGHT = 0.5  # of words that all licence texts have; without it the few others decide alone
 HOLDER = r"(?im)^.*copyright *(?:\(c\)|\x{a9}|[0-9]{4}).*$"  # names and years, which no template can hold
@@ -45,27 +86,47 @@ def license_texts() -> dict[str, str]:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^a-z0-9.\-]+|\.(?=\s|$)"), "")
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^a-z0-9.+\-]+|\.(?=\s|$)"), "")
 
 
-def match_notices(notices: DataFrame, keys: list[str], line: str, known: dict[str, str] = NOTICES, least: float = LEAST_COSINE, common: float = 0.0) -> DataFrame:
+def _telling(terms: Column) -> Column:
+    """The terms that tell licences apart, as one text."""
+    return F.array_join(F.filter(terms, lambda term: ~term.isin(WORDING)), " ")
+
+
+def _windows(text: Column) -> Column:
+    """Short runs of words that may name a licence: from each ``NAMED`` place on, and lines with a mention."""
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(MENTION)), lambda line: _telling(_terms(line)))
+    marked = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), FIELD, "license= ")
+    even = F.regexp_replace(marked, r"[^a-z0-9.+=\-]+|\.(?=\s|$)", " ")
+    even = F.regexp_replace(even, " {2,}", " ")
+    starts = lambda terms: F.transform(F.sequence(F.lit(1), F.size(terms)), lambda n: _telling(F.slice(terms, F.lit(1), n)))
+    named = F.flatten(F.transform(F.regexp_extract_all(even, F.lit(NAMED), F.lit(1)), lambda found: let(_terms(found), starts)))
+    return F.when(text.rlike(MENTION), F.array_remove(F.array_union(lines, named), ""))
+
+
+def match_notices(notices: DataFrame, keys: list[str], line: str, known: list[tuple[str, str]] = NOTICES, least: float = LEAST_COSINE, common: float = 0.0) -> DataFrame:
     """Best licence and its cosine for each distinct ``keys`` whose line is near enough to a known notice.
 
     ``common`` is added to the weight of every word.
     """
     spark = notices.sparkSession
-    templates = spark.createDataFrame(list(known.items()), "license string, notice string").select("license", F.explode(_terms(F.col("notice"))).alias("term"))
-    counts = templates.groupBy("license", "term").agg(F.count("*").alias("tf"))
-    rarity = counts.groupBy("term").agg((F.log(F.lit(1.0 + len(known)) / F.count("*")) + common).alias("idf"))
+    templates = (
+        spark.createDataFrame([(i, *pair) for i, pair in enumerate(known)], "template int, license string, notice string")
+        .select("template", "license", F.explode(F.split(_telling(_terms(F.col("notice"))), " ")).alias("term"))
+    )
+    n_licenses = 1.0 + len({license for license, _ in known})
+    counts = templates.groupBy("template", "license", "term").agg(F.count("*").alias("tf"))
+    rarity = counts.groupBy("term").agg((F.log(F.lit(n_licenses) / F.count_distinct("license")) + common).alias("idf"))
     weights = counts.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     # The templates are constants, so their vectors are a small table by construction.
-    vectors = F.broadcast(weights.join(norms, "license").select("term", "license", "idf", (F.col("weight") / F.col("norm")).alias("share")))
-    unknown = F.log(F.lit(1.0 + len(known))) + common
-    terms = notices.select(*keys, F.explode(_terms(F.col(line))).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
+    vectors = F.broadcast(weights.join(norms, "template").select("term", "template", "license", (F.col("weight") / F.col("norm")).alias("share")))
+    unknown = F.log(F.lit(n_licenses)) + common
+    terms = notices.select(*keys, F.explode(F.split(_telling(_terms(F.col(line))), " ")).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
     weighted = terms.join(F.broadcast(rarity), "term", "left").withColumn("value", F.col("n") * F.coalesce("idf", unknown))
     length = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    products = weighted.select(*keys, "term", "value").join(vectors, "term").groupBy(*keys, "license").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
+    products = weighted.select(*keys, "term", "value").join(vectors, "term").groupBy(*keys, "template", "license").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
     scored = products.join(length, keys).select(*keys, F.struct((F.col("dot") / F.col("length")).alias("cosine"), "license").alias("best"))
     return scored.groupBy(*keys).agg(F.max("best").alias("best")).where(F.col("best.cosine") >= least).select(*keys, "best.license", "best.cosine")
 
@@ -88,10 +149,9 @@ def scan_licenses(files: DataFrame, key: str, path: str = "path", text: str = "t
     ``inherited_from``; null if there is neither. Two licence files in a folder: the closer match
     counts, then the later name. Null and empty texts carry no notice; null paths inherit nothing.
     """
-    lines = F.filter(F.split(whole_text(text), "\n"), lambda line: line.rlike(MENTION))
     short = F.size(F.array_remove(F.split(F.substring(whole_text(text), 1, 2000), r"\s+"), "")) <= NOTICE_FILE_WORDS
     read = stored(
-        files.select(F.col(key).alias("_key"), F.col(path).alias("_path"), (short & (F.length(whole_text(text)) < 2000)).alias("_short"), lines.alias("_lines")),
+        files.select(F.col(key).alias("_key"), F.col(path).alias("_path"), (short & (F.length(whole_text(text)) < 2000)).alias("_short"), _windows(whole_text(text)).alias("_lines")),
         "licence-lines",
     )
     notices = read.select("_key", F.explode("_lines").alias("_line")).distinct()
@@ -100,7 +160,7 @@ def scan_licenses(files: DataFrame, key: str, path: str = "path", text: str = "t
         files.where(F.col(text).rlike(LICENSE_TEXT)).select(F.col(key).alias("_key"), F.regexp_replace(text, HOLDER, "").alias("_text"))
         .distinct().withColumn("_hash", F.xxhash64("_text"))
     )
-    of_text = match_notices(texts, ["_key", "_hash"], "_text", license_texts(), LEAST_TEXT_COSINE, COMMON_WEIGHT)
+    of_text = match_notices(texts, ["_key", "_hash"], "_text", list(license_texts().items()), LEAST_TEXT_COSINE, COMMON_WEIGHT)
     of_line = match_notices(notices.withColumn("_hash", F.xxhash64("_line")), ["_key", "_hash"], "_line")
     own = stored(
         of_text.withColumn("whole", F.lit(True)).unionByName(of_line.withColumn("whole", F.lit(False)))
