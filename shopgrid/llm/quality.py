@@ -22,8 +22,9 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 # Ratios judged by their group, with the least distance that a fence keeps from the quartiles.
-# Groups whose documents barely differ would otherwise reject every small deviation.
-SLACK = {"word_length": 1.5, "symbols_per_word": 0.2, "repeated_lines": 0.25, "repeated_words": 0.3}
+# Groups whose documents barely differ would otherwise reject every small deviation. That of repeated
+# words has to stay well below the base rule's limit, or their fence would never reject anything.
+SLACK = {"word_length": 1.5, "symbols_per_word": 0.2, "repeated_lines": 0.25, "repeated_words": 0.1}
 FENCE = 3.0
 MIN_GROUP = 200
 
