@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from shopgrid.llm.text import whole_text, words
 
 BITS = 64
+# Nine in ten pairs of texts that share three quarters of their five-word shingles differ in at most so many bits.
+NEAR_BITS = 9
 # A sum of votes fits 16 bits for up to 500 words of the greatest weight, 64, so one 64-bit sum
 # counts the votes on four bits at once.
 MAX_WEIGHT_ROOT = 8
@@ -74,7 +76,7 @@ def _block_keys(bits: Column, radius: int) -> Column:
     ])
 
 
-def count_near(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+def count_near(queries: DataFrame, fingerprints: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
     """For each distinct ``bits`` of ``queries``: how many rows of ``fingerprints`` lie within ``radius`` bits.
 
     Rows with equal fingerprints are counted before the join, so a large group of copies costs one

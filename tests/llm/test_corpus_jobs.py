@@ -77,6 +77,14 @@ def test_radius_search_finds_every_near_fingerprint(spark):
     assert found == {a: sum(near(a, b) for b in signed) for a in signed}
 
 
+def test_radius_search_covers_edited_copies_by_default(spark):
+    rng = random.Random(8)
+    first = rng.getrandbits(63)
+    copies = [first ^ sum(1 << b for b in rng.sample(range(63), k)) for k in range(14)]
+    rows = spark.createDataFrame([(v,) for v in copies], "bits long")
+    assert fingerprints.count_near(rows.limit(1), rows).first().n_near == 10
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng.randint(0, 80), i), "en", rng.choice("abcd")) for i in range(600)]
