@@ -1,7 +1,7 @@
 """Personal data replaced by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates that pass validation are permuted within
-their format by a Feistel network: a valid card stays a valid card, a date stays a date. The
+Card, account, social security and phone numbers, IP addresses and dates that pass validation are
+permuted within their format by a Feistel network: a valid card stays a valid card, a date a date. The
 permutation depends on a secret key and the value alone, so equal values stay linked across
 documents and different values stay different. E-mail addresses get a keyed digest as their name.
 Look-alikes that fail validation stay as they are.
@@ -16,10 +16,29 @@ from shopgrid.llm.text import documents, let
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 IP = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+DATE = r"(?<![\w-])(?<!\d[./])(?:\d{4}(?:-\d{2}-|/\d{2}/|\.\d{2}\.)\d{2}|\d{1,2}(?:-\d{1,2}-|/\d{1,2}/|\.\d{1,2}\.)\d{4})(?![\w-]|[./]\d)"
+SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+# Length of an account number (IBAN) by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "PT|ST",
+    26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC",
+}
+IBAN = (
+    r"(?<!\w)(?=[A-Z]{2}\d{2})(?:"
+    + "|".join(rf"(?:{countries})\d{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+    + r")(?!\w)"
+)
+PHONE = "|".join((
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\w)",
+    r"(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    r"(?<![\w.-])(?:1[ .-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|[2-9]\d{2} [2-9]\d{2} )\d{4}(?![\w-])",
+    # With a leading 0: in pairs, or an area code and at least nine digits in all; not a card in fours.
+    r"(?<![\w.-])0\d(?:[ .-]\d{2}){4}(?![\w-])",
+    r"(?<![\w.-])(?!\d{4}(?:[ -]\d{4}){3})(?=\(?0(?:[ /)-]{0,2}\d){8})(?:0\d{1,4}[ /-]|\(0\d{1,4}\) ?)\d{3,8}+(?:[ -]\d{2,5}){0,2}+(?!\w)",
+))
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
-PERSONAL = "|".join((EMAIL, IP, DATE, PHONE, CARD))
+PERSONAL = "|".join((EMAIL, IP, DATE, SOCIAL, IBAN, PHONE, CARD))
 
 ROUNDS = 8
 FIRST_DAY = "1800-01-01"
@@ -99,8 +118,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the digits after it are permuted."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The country code stays, or the first digit of a national number; the digits after it are permuted."""
+    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\(?0|^\d", 0)
     return let(
         code,
         lambda c: let(
@@ -122,12 +141,90 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    def replaced(day: Column) -> Column:
+    """Another date in the same order and with the same separators.
+
+    Month and day come in the order usual for the separator, unless only the other order gives a
+    date. Dates of the other order stay among themselves, so different dates stay different.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def permuted(day: Column) -> Column:
         mixed = feistel(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, "date")
-        moved = let(mixed, lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (x["high"] * DAYS[1] + x["low"]).cast("int")))
-        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved.cast("string")).otherwise(value)
+        return let(mixed, lambda x: (x["high"] * DAYS[1] + x["low"]).cast("int"))
+
+    def replaced(read: Column) -> Column:
+        def written(moved: Column) -> Column:
+            short = F.length(value) < 10
+            month = F.when(short, F.month(moved).cast("string")).otherwise(F.date_format(moved, "MM"))
+            day = F.when(short, F.day(moved).cast("string")).otherwise(F.date_format(moved, "dd"))
+            year = F.date_format(moved, "yyyy")
+            return (
+                F.when(read["year_first"], F.concat(year, read["mark"], month, read["mark"], day))
+                .when(read["month_first"], F.concat(month, read["mark"], day, read["mark"], year))
+                .otherwise(F.concat(day, read["mark"], month, read["mark"], year))
+            )
+
+        # Two in five dates have a day up to 12, so 40 more steps always leave them.
+        unusual = lambda day: read["unusual"] & (F.day(F.date_add(first_day, day)) <= 12)
+        moved = F.aggregate(
+            F.sequence(F.lit(1), F.lit(40)), permuted(read["day"]), lambda day, _: F.when(unusual(day), permuted(day)).otherwise(day)
+        )
+        return F.when(read["day"].between(0, DAYS[0] * DAYS[1] - 1), let(F.date_add(first_day, moved), written)).otherwise(value)
+
+    def parsed(parts: Column) -> Column:
+        mark = F.regexp_extract(value, "[./-]", 0)
+        year_first = F.length(parts[0]) == 4
+        usual = mark == "/"
+        unusual = ~year_first & (F.when(usual, parts[0]).otherwise(parts[1]).cast("int") > 12)
+        month_first = usual != unusual
+        two = lambda part: F.lpad(part, 2, "0")
+        text = (
+            F.when(year_first, F.concat_ws("-", parts))
+            .when(month_first, F.concat_ws("-", parts[2], two(parts[0]), two(parts[1])))
+            .otherwise(F.concat_ws("-", parts[2], two(parts[1]), two(parts[0])))
+        )
+        return F.struct(
+            mark.alias("mark"), year_first.alias("year_first"), month_first.alias("month_first"), unusual.alias("unusual"),
+            F.datediff(F.try_to_date(text, "yyyy-MM-dd"), first_day).alias("day"),
+        )
+
+    return let(let(F.split(value, "[./-]"), parsed), replaced)
+
+
+def _social(value: Column, key: str) -> Column:
+    """Areas are 001 to 899 without 666; no part is all zeros."""
+
+    def replaced(part: Column) -> Column:
+        area = part[0] - F.when(part[0] > 666, 2).otherwise(1)
+        mixed = feistel(area, (part[1] - 1) * 9999 + part[2] - 1, (898, 99 * 9999), key, "social")
+        written = lambda x: F.concat_ws(
+            "-",
+            F.lpad((x["high"] + F.when(x["high"] >= 665, 2).otherwise(1)).cast("string"), 3, "0"),
+            F.lpad((F.floor(x["low"] / 9999) + 1).cast("string"), 2, "0"),
+            F.lpad((x["low"] % 9999 + 1).cast("string"), 4, "0"),
+        )
+        valid = part[0].between(1, 899) & (part[0] != 666) & (part[1] > 0) & (part[2] > 0)
+        return F.when(valid, let(mixed, written)).otherwise(value)
+
+    return let(F.split(value, "-").cast("array<int>"), replaced)
+
+
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of an account number without spaces."""
+    rest = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""),
+        F.lit(0),
+        lambda rest, c: F.when(c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97),
+    )
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
 
-    return let(F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")), replaced)
+def _iban(value: Column, key: str) -> Column:
+    """Country and letters stay; the account's digits are permuted and the check digits follow."""
+    country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    check = lambda of: _iban_check(country, F.replace(of, F.lit(" "), F.lit("")))
+    other = _in_format(account, _permute_digits(F.regexp_replace(account, "[^0-9]", ""), key, "iban"))
+    return F.when(check(account) == F.substring(value, 3, 2), let(other, lambda new: F.concat(country, check(new), new))).otherwise(value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -140,7 +237,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.contains(value, F.lit("@")), _email(value, key))
         .when(value.rlike(f"^(?:{IP})$"), _ip(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
-        .when(value.rlike(r"^[+(]"), _phone(value, key))
+        .when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
+        .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
         .otherwise(_card(value, key))
     )
 
