@@ -7,9 +7,11 @@ import pytest
 from shopgrid.plans import demand_jobs as M
 from shopgrid.plans import dimension_jobs as D
 from shopgrid.plans import panel_jobs as P
+from shopgrid.plans import price_jobs as PR
 from shopgrid.plans import quality_jobs as Q
 from shopgrid.plans import report_jobs as R
 from shopgrid.plans import stored_jobs as S
+from shopgrid.plans import upkeep_jobs as U
 from shopgrid.streaming import jobs as ST
 from tests.frames import assert_same_rows, duckdb_frame
 
@@ -82,6 +84,9 @@ CASES = [
     (M.restated_panel_cells, M.RESTATED_PANEL_CELLS_SQL),
     (M.target_mean_features, M.TARGET_MEAN_FEATURES_SQL),
     (M.cold_start_forecast, M.COLD_START_FORECAST_SQL),
+    (U.panel_upkeep, U.PANEL_UPKEEP_SQL),
+    (PR.panel_prices, PR.PANEL_PRICES_SQL),
+    (PR.demand_correlations, PR.DEMAND_CORRELATIONS_SQL),
     (ST.streaming_monthly_rollup, ST.STREAMING_MONTHLY_ROLLUP_SQL),
     (ST.streaming_dedup, ST.STREAMING_DEDUP_SQL),
     (ST.streaming_quarantine, ST.STREAMING_QUARANTINE_SQL),
