@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrid.operators import demand
+from shopgrid.operators import demand, reconcile
 from shopgrid.plans.panel_jobs import APPEND_SCORING_ROWS_SQL, DENSE_MONTHLY_PANEL_SQL, MONTHLY_ROLLUP_SQL
 from shopgrid.sources.tables import ITEMS, SALES, SCORING, read_table, read_tables
 
@@ -44,6 +44,11 @@ def cold_start_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.cold_start_forecast(*read_tables(spark, tables_dir, SALES, SCORING, ITEMS))
 
 
+def reconciled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of all requests that add up to the expected totals of shops and categories."""
+    return reconcile.reconciled_forecast(*read_tables(spark, tables_dir, SALES, SCORING, ITEMS))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 DEMAND_CLASSES_SQL = f"""
