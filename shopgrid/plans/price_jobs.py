@@ -49,8 +49,8 @@ FROM g LEFT JOIN a USING (date_block_num, shop_id, item_id) LEFT JOIN b USING (d
 DEMAND_CORRELATIONS_SQL = """
 WITH c AS (SELECT date_block_num, shop_id, item_id,
                   coalesce(sum(item_cnt_day) FILTER (NOT isnan(item_cnt_day)), 0) AS u,
-                  avg(item_price) FILTER (item_price BETWEEN 0.07 AND 42980.0) AS p,
-                  coalesce(sum(item_price * item_cnt_day) FILTER (item_price BETWEEN 0.07 AND 42980.0 AND NOT isnan(item_cnt_day)), 0) AS r
+                  avg(item_price) FILTER (NOT isnan(item_price) AND item_price BETWEEN 0.07 AND 42980.0) AS p,
+                  coalesce(sum(item_price * item_cnt_day) FILTER (NOT isnan(item_price) AND item_price BETWEEN 0.07 AND 42980.0 AND NOT isnan(item_cnt_day)), 0) AS r
            FROM daily_sales WHERE date_block_num IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL
            GROUP BY ALL HAVING p IS NOT NULL),
 k AS (SELECT c.*, item_category_id FROM c LEFT JOIN item_catalog USING (item_id)),
