@@ -4,11 +4,13 @@ Every word votes on 64 bits with the signs of its hash, and longer words weigh m
 ones are common to most texts. Texts that share most of their wording
 agree in most bits. For the search, fingerprints are cut into blocks: two fingerprints within
 ``radius`` bits agree exactly on at least two of ``radius + 2`` blocks, so one equi-join per pair
-of blocks finds them all.
+of blocks finds them all. Two fingerprints may agree on many pairs of blocks; the join lets them meet on
+the first one only.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -64,18 +66,28 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def _block_keys(bits: Column, radius: int) -> Column:
-    """The values that two fingerprints within ``radius`` share at least one of."""
+def _block_masks(radius: int) -> list[Column]:
+    """Masks of the blocks into which a fingerprint is cut."""
     n = radius + 2
     edges = [BITS * i // n for i in range(n + 1)]
     masks = [((1 << hi) - 1) ^ ((1 << lo) - 1) for lo, hi in zip(edges, edges[1:])]
-    signed = lambda mask: mask - (1 << 64) if mask >= 1 << 63 else mask
+    return [F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask).cast("long") for mask in masks]
+
+
+def _block_keys(bits: Column, radius: int) -> Column:
+    """The values that two fingerprints within ``radius`` share at least one of, each with its two blocks."""
     return F.array(*[
-        F.struct(F.lit(i).alias("table"), bits.bitwiseAND(F.lit(signed(a | b)).cast("long")).alias("block"))
-        for i, (a, b) in enumerate(combinations(masks, 2))
+        F.struct(F.lit(i).alias("first"), F.lit(j).alias("second"), bits.bitwiseAND(a.bitwiseOR(b)).alias("block"))
+        for (i, a), (j, b) in combinations(enumerate(_block_masks(radius)), 2)
     ])
 
 
+def _meet_first(difference: Column, second: Column, radius: int) -> Column:
+    """Whether two fingerprints agree on just one block before ``second``, so on no earlier pair of blocks."""
+    agree = [((difference.bitwiseAND(mask) == 0) & (second > i)).cast("int") for i, mask in enumerate(_block_masks(radius))]
+    return reduce(lambda a, b: a + b, agree) == 1
+
+
 def count_near(queries: DataFrame, fingerprints: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
     """For each distinct ``bits`` of ``queries``: how many rows of ``fingerprints`` lie within ``radius`` bits.
 
@@ -84,6 +96,7 @@ def count_near(queries: DataFrame, fingerprints: DataFrame, radius: int = NEAR_B
     """
     tables = lambda df, name: df.select(F.col("bits").alias(name), *[c for c in df.columns if c != "bits"], F.explode(_block_keys(F.col("bits"), radius)).alias("key"))
     stock = fingerprints.groupBy("bits").agg(F.count("*").alias("n"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= radius
+    difference = F.col("bits").bitwiseXOR(F.col("other"))
+    near = (F.bit_count(difference) <= radius) & _meet_first(difference, F.col("key.second"), radius)
     found = tables(queries.select("bits").distinct(), "bits").join(tables(stock, "other"), "key").where(near)
-    return found.select("bits", "other", "n").distinct().groupBy("bits").agg(F.sum("n").alias("n_near"))
+    return found.groupBy("bits").agg(F.sum("n").alias("n_near"))
