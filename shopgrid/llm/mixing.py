@@ -171,8 +171,9 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 def take(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
     copies = mix(docs, doc_id, text, source).select("key", "copies").distinct().where(F.col("copies") > 0)
-    taken = docs.withColumn("key", unit_key(doc_id, text, source)).join(copies, "key")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    # The documents' own columns travel in one, so their names can't clash with these.
+    taken = docs.select(unit_key(doc_id, text, source).alias("key"), F.struct("*").alias("row")).join(copies, "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

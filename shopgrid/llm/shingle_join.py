@@ -23,11 +23,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.llm.text import documents, stored
+from shopgrid.llm.text import WORD, documents, stored
 
 SHINGLE_WORDS = 5
 # Sets link when 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (both sizes).
-COUNT_CELLS = 1 << 20  # cells of the table of corpus counts; cells are shared by hash
+COUNT_CELLS = 1 << 22  # cells of the table of corpus counts; cells are shared by hash
 PARITY_WORDS = 16  # 64-bit words of the parity sketch
 BLOOM_BITS = 1 << 25
 BROADCAST_NODES = 4_000_000  # at 16 bytes each
@@ -225,13 +225,8 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "edges")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) per row of ``docs``; the id is the component's smallest.
-
-    Words are lower-cased in A to Z alone. Null, empty and blank texts have no shingles and are
-    linked with nothing. Repeated rows are in one component. Rows without an id take part, but
-    never name a component.
-    """
+def _labelled(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, text_key, n, label) per row of ``docs``; linked rows have equal labels."""
     sets = shingle_sets(docs, doc_id, text)
     nodes = stored(
         sets.where(F.col("n") > 0)
@@ -261,11 +256,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     links = links.unionByName(verified(across, nodes, docs, text))
     labels = components(links).withColumnRenamed("component", "label")
-    placed_docs = stored(
-        sets.select("doc_id", "n", "node").join(labels, "node", "left")
-        .select("doc_id", "n", F.coalesce("label", "node").alias("label")),
+    return stored(
+        sets.select("doc_id", "text_key", "n", "node").join(labels, "node", "left")
+        .select("doc_id", "text_key", "n", F.coalesce("label", "node").alias("label")),
         "labelled-documents",
     )
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) per row of ``docs``; the id is the component's smallest.
+
+    Words are lower-cased in A to Z alone. Null, empty and blank texts have no shingles and are
+    linked with nothing. Repeated rows are in one component. Rows without an id take part, but
+    never name a component.
+    """
+    placed_docs = _labelled(docs, doc_id, text)
     names = placed_docs.where(F.col("n") > 0).groupBy("label").agg(F.min("doc_id").alias("component_id"))
     linked = placed_docs.where(F.col("n") > 0).join(names, "label")
     alone = placed_docs.where(F.col("n") == 0).withColumn("component_id", F.col("doc_id"))
@@ -274,14 +279,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: the one with the smallest id.
+    """``docs`` with one row of each component: the one with the smallest id, an id before none.
 
-    Rows repeating that id are reduced to one as well. Texts without words stay.
+    Different texts that share an id are told apart by the text. Of rows that repeat both, one stays.
+    Null and blank texts are linked with nothing, so all of them stay.
     """
-    kept = near_duplicates(docs, doc_id, text).where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    kept = stored(kept, "kept-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+    kept = stored(
+        _labelled(docs, doc_id, text).where(F.col("n") > 0).groupBy("label").agg(F.min(key).alias("best"))
+        .select(F.struct("best.doc_id", "best.text_key").alias("kept")),
+        "kept-documents",
+    )
     few = kept.count() <= BROADCAST_NODES
-    return docs.join(F.broadcast(kept) if few else kept, F.col(doc_id) == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
+    # The documents' own columns travel in one, so their names can't clash with these.
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key")).alias("kept"),
+        F.coalesce(F.col(text).rlike(WORD), F.lit(False)).alias("has_words"),
+    )
+    chosen = rows.where("has_words").join(F.broadcast(kept) if few else kept, "kept", "left_semi").dropDuplicates(["kept"])
+    return chosen.select("row.*").unionByName(rows.where("not has_words").select("row.*"))
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
