@@ -168,7 +168,9 @@ def validate(df: DataFrame, contract: Contract, strict: bool = False) -> DataFra
     if not strict:
         return validation_report(df, contract)
     check_schema(df, contract)
-    raise_first_failure(value_report(df, contract).collect())
+    # Only repeats need whole rows compared, so that waits until the other rules have passed.
+    for rules in (("range", "non_negative", "missing"), ("duplicate",)):
+        raise_first_failure(value_report(df, contract, rules).collect())
     return df
 
 

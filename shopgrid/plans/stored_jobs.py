@@ -284,7 +284,9 @@ def ingest_sources(
     """
     report = []
     for name, path in sources.items():
-        df = read_csv(spark, path, SCHEMAS[name], null_tokens)
+        # Without text no field holds a line break, so large files such as the feed are split among tasks.
+        has_text = any(isinstance(f.dataType, T.StringType) for f in SCHEMAS[name])
+        df = read_csv(spark, path, SCHEMAS[name], null_tokens, line_breaks=has_text)
         narrowed, plan = T_.narrow_table(df)
         partition = (PERIOD,) if name == SALES else ()
         write_table(narrowed, posixpath.join(out_dir, name), partition)
