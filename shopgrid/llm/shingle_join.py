@@ -20,6 +20,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +61,22 @@ def all_shingles(text: str | None) -> np.ndarray:
     return _mixed(total)
 
 
+def _packed(array: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(array.tobytes())
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+
+
 def _summed(rows: DataFrame, size: int, kind: str, merge) -> np.ndarray:
-    """Merge one array per partition in a tree of tasks; a few merged arrays reach the driver."""
-    start = np.zeros(size, kind)
-    arrays = rows.rdd.map(lambda row: np.frombuffer(row[0], kind))
-    return arrays.treeAggregate(start, merge, merge, depth=4)
+    """Merge one packed array per partition in a tree of tasks; a few merged arrays reach the driver."""
+
+    def merged(a: bytes, b: bytes) -> bytes:
+        return _packed(merge(_unpacked(a, kind), _unpacked(b, kind))) if a and b else a or b
+
+    total = rows.rdd.map(lambda row: bytes(row[0])).treeAggregate(b"", merged, merged, depth=4)
+    return _unpacked(total, kind) if total else np.zeros(size, kind)
 
 
 def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
@@ -75,7 +87,7 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             found = np.concatenate([np.empty(0, np.uint64), *map(all_shingles, batch[text])])
             cells += np.bincount((found % np.uint64(COUNT_CELLS)).astype(np.int64), minlength=COUNT_CELLS).astype(np.int32)
-        yield pd.DataFrame({"cells": [cells.tobytes()]})
+        yield pd.DataFrame({"cells": [_packed(cells)]})
 
     return _summed(docs.select(text).mapInPandas(count, "cells binary"), COUNT_CELLS, "i4", np.add)
 
@@ -133,7 +145,7 @@ def hubs(sets: DataFrame) -> DataFrame:
         for batch in batches:
             for cells in _bloom_cells(batch["token"].to_numpy()):
                 seen[cells] = True
-        yield pd.DataFrame({"seen": [np.packbits(seen).tobytes()]})
+        yield pd.DataFrame({"seen": [_packed(np.packbits(seen))]})
 
     # Most prefix shingles occur once. A Bloom filter drops them before the join shuffles them.
     packed = _summed(shared.select("token").mapInPandas(mark, "seen binary"), BLOOM_BITS // 8, "u1", np.bitwise_or)
