@@ -3,8 +3,8 @@
 A document is the set of its distinct five-word shingles. Shingles are ordered rare first by corpus
 counts; two sets that overlap enough must share one among their rarest (the prefix), so an
 equi-join on prefix shingles finds every link. Candidates pass filters on length and on a parity
-sketch, which bounds the difference of two sets from below, and each remaining pair is verified
-once on the full sets.
+sketch, which bounds the difference of two sets from below and grows with long sets, and each
+remaining pair is verified once on the full sets.
 
 Large groups of copies never expand into all pairs. Equal sets are one node. Each shared shingle
 has a hub, the node where it stands nearest the front (the text with the fewest oddities of its
@@ -29,7 +29,7 @@ from shopgrid.llm.text import WORD, documents, stored
 SHINGLE_WORDS = 5
 # Sets link when 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (both sizes).
 COUNT_CELLS = 1 << 22  # cells of the table of corpus counts; cells are shared by hash
-PARITY_WORDS = 16  # 64-bit words of the parity sketch
+PARITY_WORDS = 16  # 64-bit words of the parity sketch that every set has
 BLOOM_BITS = 1 << 25
 BROADCAST_NODES = 4_000_000  # at 16 bytes each
 
@@ -61,6 +61,18 @@ def all_shingles(text: str | None) -> np.ndarray:
     return _mixed(total)
 
 
+def parity(found: np.ndarray, words: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``64 * words`` bits, a power of two."""
+    bits = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def long_parity(found: np.ndarray) -> np.ndarray | None:
+    """A sketch of one bit or more a shingle for sets that would fill the common one."""
+    words = 1 << max(len(found) - 1, 0).bit_length() >> 6
+    return parity(found, words) if words > PARITY_WORDS else None
+
+
 def _packed(array: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(array.tobytes())
 
@@ -93,7 +105,7 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, text_key, node, n, prefix, parity) per row; equal sets have equal ``node``."""
+    """(doc_id, text_key, node, n, prefix, parity, long_parity) per row; equal sets have equal ``node``."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,10 +117,8 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 node = int(_mixed(np.array([found.sum(dtype=np.uint64) + np.uint64(n)], np.uint64)).astype(np.int64)[0])
                 rarest = np.lexsort((found, counts.value[(found % np.uint64(COUNT_CELLS)).astype(np.int64)]))
                 prefix = found[rarest[: n - -(-3 * n // 4) + 1]].view(np.int64)
-                bits = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
-                parity = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                rows.append((node, n, prefix, parity))
-            out = pd.DataFrame(rows, columns=["node", "n", "prefix", "parity"])
+                rows.append((node, n, prefix, parity(found, PARITY_WORDS), long_parity(found)))
+            out = pd.DataFrame(rows, columns=["node", "n", "prefix", "parity", "long_parity"])
             out.insert(0, "text_key", batch["text_key"].to_numpy())
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
@@ -116,7 +126,8 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     # Arrow passes a column of ids with gaps as floating point, so missing ids travel as text.
     keyed = keyed.withColumn("doc_id", F.col("doc_id").cast("string"))
-    sets = keyed.mapInPandas(describe, "doc_id string, text_key long, node long, n long, prefix array<long>, parity array<long>")
+    described = "doc_id string, text_key long, node long, n long, prefix array<long>, parity array<long>, long_parity array<long>"
+    sets = keyed.mapInPandas(describe, described)
     return stored(sets.withColumn("doc_id", F.col("doc_id").cast("long")), "shingle-sets")
 
 
@@ -166,15 +177,28 @@ def hubs(sets: DataFrame) -> DataFrame:
     return members.select("hub", "node").distinct()
 
 
+def _long_difference(a: Column, b: Column) -> Column:
+    """Differing bits of two long sketches; the larger is folded to the size of the smaller, at most half."""
+    size = F.least(F.size(a), F.size(b))
+
+    def folded(words: Column) -> Column:
+        halves = F.zip_with(F.slice(words, 1, size), F.slice(words, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(words) > size, halves).otherwise(words)
+
+    differing = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+
+
 def may_link(a: str, b: str) -> Column:
-    """Length and parity filters for two nodes given as structs (n, parity)."""
+    """Length and parity filters for two nodes given as structs (n, p0, p1, ..., long_parity)."""
     n = F.col(f"{a}.n") + F.col(f"{b}.n")
     odd = reduce(
         lambda x, y: x + y,
         [F.bit_count(F.col(f"{a}.p{i}").bitwiseXOR(F.col(f"{b}.p{i}"))) for i in range(PARITY_WORDS)],
     )
     lengths = (4 * F.col(f"{a}.n") >= 3 * F.col(f"{b}.n")) & (4 * F.col(f"{b}.n") >= 3 * F.col(f"{a}.n"))
-    return lengths & (7 * odd <= n)
+    long_odd = _long_difference(F.col(f"{a}.long_parity"), F.col(f"{b}.long_parity"))
+    return lengths & (7 * odd <= n) & (7 * F.coalesce(long_odd, F.lit(0)) <= n)
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -243,8 +267,8 @@ def _labelled(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     nodes = stored(
         sets.where(F.col("n") > 0)
         .groupBy("node")
-        .agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("parity").alias("parity"))
-        .select("node", "text_key", F.struct("n", *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)]).alias("set")),
+        .agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("parity").alias("parity"), F.first("long_parity").alias("long_parity"))
+        .select("node", "text_key", F.struct("n", *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)], "long_parity").alias("set")),
         "nodes",
     )
     of = lambda key, name: nodes.select(F.col("node").alias(key), F.col("set").alias(name))

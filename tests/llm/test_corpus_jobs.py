@@ -26,12 +26,8 @@ def edited(text, changes, seed):
     return " ".join(words)
 
 
-def test_components_match_brute_force(spark):
-    core = prose(120, 1)
-    passage = prose(60, 2)
-    texts = [*ODD, *[core] * 4, core.upper(), "Short one", "short ONE", None, ""]
-    texts += [edited(core, k % 9, k) for k in range(60)]
-    texts += [f"{prose(20 + 3 * k, 100 + k)} {passage}" for k in range(20)]
+def linked(texts):
+    """Shingle sets and the smallest position in each text's component, from comparing all pairs."""
     sets = [shingle_set(t) for t in texts]
     label = list(range(len(texts)))
     for i in range(len(texts)):
@@ -40,12 +36,37 @@ def test_components_match_brute_force(spark):
             if sets[i] and 100 * common >= 75 * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
+    return sets, label
+
+
+def test_components_match_brute_force(spark):
+    core = prose(120, 1)
+    passage = prose(60, 2)
+    texts = [*ODD, *[core] * 4, core.upper(), "Short one", "short ONE", None, ""]
+    texts += [edited(core, k % 9, k) for k in range(60)]
+    texts += [f"{prose(20 + 3 * k, 100 + k)} {passage}" for k in range(20)]
+    sets, label = linked(texts)
     out = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(frame(spark, texts)).collect()}
     assert out == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
     kept = {r.doc_id for r in shingle_join.keep_one(frame(spark, texts)).collect()}
     assert kept == set(label)
 
 
+def test_long_texts_link_like_brute_force(spark):
+    """Made-up texts around the sizes at which sketches double, cut or extended to either side of the limit."""
+    rng = random.Random(5)
+    texts = []
+    for size in (1000, 1030, 2040, 2100, 4100):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        added = [f"x{k}" for k in range(size * 2 // 5)]
+        variants = [words, words[: size * 4 // 5], words[: size * 7 // 10], words + added[: size // 4], words + added]
+        texts += [" ".join(variant) for variant in variants]
+    sets, label = linked(texts)
+    out = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(frame(spark, texts)).collect()}
+    assert out == dict(enumerate(label))
+    assert 5 < len(set(label)) < len(texts)
+
+
 def test_components_of_an_empty_table(spark):
     assert shingle_join.near_duplicates(frame(spark, [])).collect() == []
 
