@@ -59,12 +59,12 @@ def test_long_texts_link_like_brute_force(spark):
     for size in (1000, 1030, 2040, 2100, 4100):
         words = [f"w{rng.randrange(10**6)}" for _ in range(size)]
         added = [f"x{k}" for k in range(size * 2 // 5)]
-        variants = [words, words[: size * 4 // 5], words[: size * 7 // 10], words + added[: size // 4], words + added]
+        variants = [words, words[: size * 4 // 5], words[: size * 29 // 50], words + added[: size // 4], words + added[::-1]]
         texts += [" ".join(variant) for variant in variants]
     sets, label = linked(texts)
     out = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(frame(spark, texts)).collect()}
     assert out == dict(enumerate(label))
-    assert 5 < len(set(label)) < len(texts)
+    assert len(set(label)) == 15
 
 
 def test_components_of_an_empty_table(spark):
