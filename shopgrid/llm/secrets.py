@@ -65,10 +65,13 @@ def find_secrets(text: str | None, ranks_file: str) -> list[tuple[int, int, int]
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = list(found)
+    base = sorted(found)
+    passed, reach = 0, 0  # fixed spans that start before the candidate's end, and how far they go
     for m in CANDIDATE.finditer(text):
-        covered = any(start < m.end() and m.start() < end for start, _, end in base)
-        if not covered and is_random(m[0], ranks_file):
+        while passed < len(base) and base[passed][0] < m.end():
+            reach = max(reach, base[passed][2])
+            passed += 1
+        if reach <= m.start() and is_random(m[0], ranks_file):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -77,9 +80,12 @@ def scan_secrets(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFr
     """``docs`` with counts per kind and all spans as ``kind:start:end``, comma-joined.
 
     ``base_sha256`` digests the spans of the fixed patterns alone, for comparing scans. Null and
-    empty texts have no spans. Rows are independent, so repeated rows get equal results.
+    empty texts have no spans. Rows are independent, so repeated rows get equal results. Columns of
+    ``docs`` with the names of the result's are replaced.
     """
 
+    names = [field.split()[0] for field in SPANS.split(", ")]
+
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         joined = lambda spans: ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
         for texts in batches:
@@ -89,10 +95,11 @@ def scan_secrets(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFr
                 counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
                 base = joined(s for s in spans if s[1] != 3)
                 rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), joined(spans)))
-            yield pd.DataFrame(rows, columns=[field.split()[0] for field in SPANS.split(", ")])
+            yield pd.DataFrame(rows, columns=names)
 
     found = F.pandas_udf(scan, SPANS)(F.col(text))
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.*")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    return docs.select(*others, found.alias("_found")).select(*others, "_found.*")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
