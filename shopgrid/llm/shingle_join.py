@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 COUNT_CELLS = 1 << 22  # cells of the table of corpus counts; cells are shared by hash
 PARITY_WORDS = 16  # 64-bit words of the parity sketch that every set has
 BLOOM_BITS = 1 << 25
+SHORT_TOKEN = (1 << 48) - 1  # the bits of a shingle that are enough to find most that occur once
 BROADCAST_NODES = 4_000_000  # at 16 bytes each
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -132,24 +133,17 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _bloom_cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    t = tokens.view(np.uint64)
-    return (t % np.uint64(BLOOM_BITS)).astype(np.int64), ((t >> np.uint64(32)) * FACTOR % np.uint64(BLOOM_BITS)).astype(np.int64)
+    t = tokens.view(np.uint64) & np.uint64(SHORT_TOKEN)
+    return (t % np.uint64(BLOOM_BITS)).astype(np.int64), (_mixed(t) % np.uint64(BLOOM_BITS)).astype(np.int64)
 
 
 def hubs(sets: DataFrame) -> DataFrame:
     """Distinct (hub, node) of nodes that share a prefix shingle with another node."""
-    tokens = sets.where(F.col("n") > 0).select("node", F.posexplode("prefix").alias("place", "token"))
-    # Place, then node, in one number: a hash aggregate holds numbers but not structs. Equal ranks
-    # of different nodes only mean that either may be the hub.
-    rank = F.shiftleft(F.least("place", F.lit((1 << 24) - 1)).cast("long"), 39) + F.col("node").bitwiseAND(F.lit((1 << 39) - 1))
-    first = F.min_by("node", rank)
-    shared = stored(
-        tokens.groupBy("token")
-        .agg(first.alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where(F.col("low") < F.col("high"))
-        .select("token", "hub"),
-        "shared-shingles",
-    )
+    # Most prefix shingles occur once. They are found by short keys alone, which shuffle little, and a
+    # Bloom filter of the others drops them. Chance hits only add rows that the exact keys drop below.
+    short = F.col("token").bitwiseAND(F.lit(SHORT_TOKEN)).alias("token")
+    tokens = sets.select(F.explode("prefix").alias("token")).select(short)
+    repeated = tokens.groupBy("token").count().where(F.col("count") > 1).select("token")
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(BLOOM_BITS, bool)
@@ -158,8 +152,7 @@ def hubs(sets: DataFrame) -> DataFrame:
                 seen[cells] = True
         yield pd.DataFrame({"seen": [_packed(np.packbits(seen))]})
 
-    # Most prefix shingles occur once. A Bloom filter drops them before the join shuffles them.
-    packed = _summed(shared.select("token").mapInPandas(mark, "seen binary"), BLOOM_BITS // 8, "u1", np.bitwise_or)
+    packed = _summed(repeated.mapInPandas(mark, "seen binary"), BLOOM_BITS // 8, "u1", np.bitwise_or)
     bloom = sets.sparkSession.sparkContext.broadcast(packed)
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,13 +161,24 @@ def hubs(sets: DataFrame) -> DataFrame:
             if not sizes.sum():
                 continue
             token = np.concatenate(batch["prefix"].to_numpy())
+            place = np.concatenate([np.arange(size) for size in sizes])
             keep = np.ones(len(token), bool)
             for cells in _bloom_cells(token):
                 keep &= (bloom.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
-            yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), sizes)[keep], "token": token[keep]})
+            yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), sizes)[keep], "token": token[keep], "place": place[keep]})
 
-    members = sets.select("node", "prefix").mapInPandas(possible, "node long, token long").join(shared, "token")
-    return members.select("hub", "node").distinct()
+    members = sets.select("node", "prefix").mapInPandas(possible, "node long, token long, place long")
+    # Place, then node, in one number: a hash aggregate holds numbers but not structs. Equal ranks
+    # of different nodes only mean that either may be the hub.
+    rank = F.shiftleft(F.least("place", F.lit((1 << 24) - 1)), 39) + F.col("node").bitwiseAND(F.lit((1 << 39) - 1))
+    shared = stored(
+        members.groupBy("token")
+        .agg(F.min_by("node", rank).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where(F.col("low") < F.col("high"))
+        .select("token", "hub"),
+        "shared-shingles",
+    )
+    return members.select("node", "token").join(shared, "token").select("hub", "node").distinct()
 
 
 def _long_difference(a: Column, b: Column) -> Column:
@@ -214,14 +218,14 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) ->
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "members": [shingles(t).tobytes() for t in batch["text"]]})
 
-    sets = stored(
+    # Not stored: both joins below read the grouping's own shuffle.
+    sets = (
         docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
         .join(wanted, "text_key")
         .select("node", "text")
         .mapInPandas(full_sets, "node long, members binary")
         .groupBy("node")
-        .agg(F.first("members").alias("members")),
-        "full-sets",
+        .agg(F.first("members").alias("members"))
     )
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
