@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary learned on prose covers words with few tokens; random keys need a token
 for every one or two characters. Long strings with a low characters-per-token ratio are reported
-as ``random`` unless they are digests of a known length, UUIDs or plain identifiers.
+as ``random`` unless they are digests of a known length, UUIDs, plain identifiers or embedded files.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 
-# Strings worth tokenizing: long, of key characters, with digits as well as letters.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# Strings worth tokenizing: long, of key characters, and not the content of a data URI.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?<!;base64,)[A-Za-z0-9+/_=-]{20,}")
+# Digests in base64 with their label, as in integrity attributes (sha384-...) and key fingerprints (SHA256:...).
+LABELLED_DIGEST = re.compile(r"(?i:sha)(?:256[-:][A-Za-z0-9+/]{43}=?|384[-:][A-Za-z0-9+/]{64}|512[-:][A-Za-z0-9+/]{86}(?:==)?)")
+LABEL_CHARS = len("sha256:")
 UUID = re.compile(r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)  # MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512 in hex
 MAX_CHARS_PER_TOKEN = 2.2
@@ -59,6 +62,12 @@ def is_random(value: str, ranks_file: str) -> bool:
     return len(value) / len(_encoding(ranks_file).encode_ordinary(value)) < MAX_CHARS_PER_TOKEN
 
 
+def is_labelled_digest(text: str, start: int, end: int) -> bool:
+    """Whether a candidate is a base64 digest, its label being part of it or right before it."""
+    starts = (start, max(start - LABEL_CHARS, 0))
+    return any(LABELLED_DIGEST.fullmatch(text, first, end) for first in starts)
+
+
 def find_secrets(text: str | None, ranks_file: str) -> list[tuple[int, int, int]]:
     """(start, index in ``KINDS``, end) of every secret, ascending; offsets count code points."""
     text = text or ""
@@ -71,7 +80,7 @@ def find_secrets(text: str | None, ranks_file: str) -> list[tuple[int, int, int]
         while passed < len(base) and base[passed][0] < m.end():
             reach = max(reach, base[passed][2])
             passed += 1
-        if reach <= m.start() and is_random(m[0], ranks_file):
+        if reach <= m.start() and is_random(m[0], ranks_file) and not is_labelled_digest(text, *m.span()):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
