@@ -46,3 +46,10 @@ def test_titles_match_within_two_errors(spark):
     near = pairs.withColumn("d", F.levenshtein("title", "known")).where("d <= 2")
     expected = near.groupBy("typed_id").agg(F.min(F.struct("d", "item_id")).alias("m")).select("typed_id", "m.item_id", "m.d")
     assert rows(match_titles(frame("typed_id", typed), frame("item_id", known))) == rows(expected)
+
+
+def test_title_parts_are_never_gathered_in_one_place(spark):
+    titles = spark.range(50).selectExpr("id as item_id", "concat('title ', id) as title")
+    matched = match_titles(titles.withColumnRenamed("item_id", "typed_id"), titles)
+    assert matched.count() == 50
+    assert "Broadcast" not in matched._jdf.queryExecution().executedPlan().toString()
