@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,6 +11,8 @@ from pyspark.sql.types import StringType
 # A lookup side is broadcast only while it has at most this many rows and bytes.
 BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 128 << 20
+# Rows that one task groups or sorts by a key that is nearly unique.
+ROWS_PER_TASK = 1_000_000
 FIELD_BYTES = 16  # a value in a row, without the characters of text
 
 
@@ -25,3 +29,14 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BRO
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint for a side whose size is checked first; otherwise a shuffle join."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def dealt_by_key(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt to tasks by ``keys``, with as many tasks as its rows need.
+
+    For groupings that leave nearly every row a group of its own: combining such rows before the
+    shuffle saves nothing, and tasks sized by compressed bytes hold ever more groups as the input
+    grows. Groupings by these keys, or by more, then run where the rows are.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_task))
+    return df.repartition(tasks, *keys)

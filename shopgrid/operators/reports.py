@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, PRICE, SHOP, TARGET, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked, missing
 from shopgrid.functions.text import city_of
-from shopgrid.operators.joins import broadcast_if_small, is_small
+from shopgrid.operators.joins import broadcast_if_small, dealt_by_key, is_small
 from shopgrid.operators.panel import dense_monthly_panel, monthly_rollup, with_keys
 
 
@@ -108,8 +108,8 @@ def scoring_coverage(sales: DataFrame, scoring: DataFrame) -> DataFrame:
 
     Seen shops and items are small distinct sets of the feed. For the pairs, when the requested
     pairs pass the broadcast size check the feed is first cut to them by a broadcast semi-join,
-    so only lines of requested pairs reach the distinct step; otherwise the feed is reduced to its
-    distinct pairs first (a hot pair collapses map-side) and then semi-joined.
+    so only lines of requested pairs reach the distinct step; otherwise the feed is dealt to tasks by
+    pair, as many as its lines need, and reduced and semi-joined there.
     """
     shops = sales.select(SHOP).where(F.col(SHOP).isNotNull()).distinct().withColumn("shop_seen", F.lit(True))
     items = sales.select(ITEM).where(F.col(ITEM).isNotNull()).distinct().withColumn("item_seen", F.lit(True))
@@ -118,7 +118,7 @@ def scoring_coverage(sales: DataFrame, scoring: DataFrame) -> DataFrame:
     if is_small(requested):
         seen = lines.join(F.broadcast(requested), [SHOP, ITEM], "left_semi").distinct()
     else:
-        seen = lines.distinct().join(requested, [SHOP, ITEM], "left_semi")
+        seen = dealt_by_key(with_keys(lines, (SHOP, ITEM)), SHOP, ITEM).distinct().join(requested, [SHOP, ITEM], "left_semi")
     pairs = seen.withColumn("pair_seen", F.lit(True))
     return (
         scoring.select("ID", SHOP, ITEM)
