@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.contract import CELL_KEYS, ITEM, PERIOD, PRICE, SALES_RANGES, SCORING_PERIOD, SHOP, TARGET, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked, sum_present
-from shopgrid.operators.joins import broadcast_if_small
+from shopgrid.operators.joins import broadcast_if_small, dealt_by_key
 from shopgrid.operators.panel import clip_target, fill_missing, grid_with_measures, monthly_rollup, scoring_rows, with_keys
 from shopgrid.storage import materialize
 
@@ -32,11 +32,13 @@ def demand_classes(sales: DataFrame) -> DataFrame:
 
     A demand month has a total above 0. The interval is the average number of periods from one
     demand month to the next, up to the feed's last period; the variation is the variance of the
-    demand months' totals over their squared mean.
+    demand months' totals over their squared mean. A pair's lines meet in one task, which both
+    groupings then use.
     """
     last = sales.agg(F.max(PERIOD)).first()[0]
+    lines = dealt_by_key(with_keys(sales.select(*CELL_KEYS, UNITS)), SHOP, ITEM)
     per_pair = (
-        monthly_rollup(sales)
+        monthly_rollup(lines)
         .where(F.col(TARGET) > 0)
         .groupBy(SHOP, ITEM)
         .agg(

@@ -6,6 +6,8 @@ import datetime as dt
 
 from shopgrid.contract import Contract
 from shopgrid.operators import demand, validate
+from shopgrid.operators.demand import demand_classes
+from shopgrid.operators.joins import dealt_by_key
 from shopgrid.operators.reports import resent_lines
 from shopgrid.sources.tables import ITEMS, SALES_SCHEMA, SCHEMAS, SCORING
 
@@ -90,3 +92,9 @@ def test_repeats_and_resent_lines(spark):
     line = (0, 1, 1, 1, NAN, None)
     sales = lines(spark, line, line, (*line, 3), (0, 1, 1, 2, 1.0, 1.0))
     assert rows(resent_lines(sales)) == [(0, 4, 3, 2, 1, 1)]
+
+
+def test_demand_classes_deal_lines_once_to_as_many_tasks_as_they_need(spark):
+    assert dealt_by_key(spark.range(100), "id", rows_per_task=9).rdd.getNumPartitions() == 12
+    plan = demand_classes(lines(spark, (0, 1, 1, 1, 1.0, 3.0)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
