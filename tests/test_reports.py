@@ -73,3 +73,9 @@ def test_coverage_is_the_same_on_both_pair_plans(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(reports_module, "is_small", lambda df, max_rows=0: False)
     second = sorted(tuple(r) for r in report_jobs.scoring_coverage(spark, tiny_dir).collect())
     assert first == second
+
+
+def test_requested_pairs_beyond_the_broadcast_limit_meet_lines_dealt_by_pair(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(R, "is_small", lambda df, max_rows=0: False)
+    plan = report_jobs.scoring_coverage(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
