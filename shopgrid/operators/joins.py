@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,6 +31,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Tasks that group or sort so many rows: at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def dealt_by_key(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``df`` dealt to tasks by ``keys``, with as many tasks as its rows need.
 
@@ -38,5 +43,4 @@ def dealt_by_key(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK)
     shuffle saves nothing, and tasks sized by compressed bytes hold ever more groups as the input
     grows. Groupings by these keys, or by more, then run where the rows are.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_task))
-    return df.repartition(tasks, *keys)
+    return df.repartition(tasks_for(df.sparkSession, df.count(), rows_per_task), *keys)

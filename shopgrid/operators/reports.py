@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, PERIOD, PRICE, SHOP, TARGET, TARGET_RANGE, UNITS
 from shopgrid.functions.columns import clip, masked, missing
 from shopgrid.functions.text import city_of
-from shopgrid.operators.joins import broadcast_if_small, dealt_by_key, is_small
+from shopgrid.operators.joins import broadcast_if_small, is_small, tasks_for
 from shopgrid.operators.panel import dense_monthly_panel, monthly_rollup, with_keys
 
 
@@ -106,25 +106,28 @@ def activity_span(sales: DataFrame, entity: str) -> DataFrame:
 def scoring_coverage(sales: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per scoring request: has its shop, its item, and the pair any sales line?
 
-    Seen shops and items are small distinct sets of the feed. For the pairs, when the requested
-    pairs pass the broadcast size check the feed is first cut to them by a broadcast semi-join,
-    so only lines of requested pairs reach the distinct step; otherwise the feed is dealt to tasks by
-    pair, as many as its lines need, and reduced and semi-joined there.
+    Seen shops and items are small distinct sets of the feed. For the pairs, when the requests pass
+    the broadcast size check the feed is first cut to them by a broadcast semi-join, so only lines
+    of requested pairs reach the distinct step. Otherwise lines and requests are dealt to tasks by
+    pair, as many as their rows need, and reduced and joined there; seen items meet the requests in
+    as many tasks.
     """
     shops = sales.select(SHOP).where(F.col(SHOP).isNotNull()).distinct().withColumn("shop_seen", F.lit(True))
     items = sales.select(ITEM).where(F.col(ITEM).isNotNull()).distinct().withColumn("item_seen", F.lit(True))
-    requested = with_keys(scoring.select(SHOP, ITEM), (SHOP, ITEM)).distinct()
-    lines = sales.select(SHOP, ITEM)
-    if is_small(requested):
-        seen = lines.join(F.broadcast(requested), [SHOP, ITEM], "left_semi").distinct()
+    requests = scoring.select("ID", SHOP, ITEM)
+    lines = with_keys(sales.select(SHOP, ITEM), (SHOP, ITEM))
+    if is_small(requests):
+        requested = with_keys(requests.select(SHOP, ITEM), (SHOP, ITEM)).distinct()
+        pairs = lines.join(F.broadcast(requested), [SHOP, ITEM], "left_semi").distinct()
+        with_items = requests.join(items, ITEM, "left")
     else:
-        seen = dealt_by_key(with_keys(lines, (SHOP, ITEM)), SHOP, ITEM).distinct().join(requested, [SHOP, ITEM], "left_semi")
-    pairs = seen.withColumn("pair_seen", F.lit(True))
+        tasks = tasks_for(sales.sparkSession, lines.count() + requests.count())
+        pairs = lines.repartition(tasks, SHOP, ITEM).distinct()
+        with_items = requests.repartition(tasks, ITEM).join(items.repartition(tasks, ITEM), ITEM, "left")
+        with_items = with_items.repartition(tasks, SHOP, ITEM)
     return (
-        scoring.select("ID", SHOP, ITEM)
+        with_items.join(pairs.withColumn("pair_seen", F.lit(True)), [SHOP, ITEM], "left")
         .join(shops, SHOP, "left")
-        .join(items, ITEM, "left")
-        .join(pairs, [SHOP, ITEM], "left")
         .select(
             "ID",
             SHOP,

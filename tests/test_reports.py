@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 
@@ -79,3 +80,9 @@ def test_requested_pairs_beyond_the_broadcast_limit_meet_lines_dealt_by_pair(spa
     monkeypatch.setattr(R, "is_small", lambda df, max_rows=0: False)
     plan = report_jobs.scoring_coverage(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_many_requests_are_joined_in_tasks_counted_by_rows(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(R, "is_small", lambda df, max_rows=0: False)
+    plan = report_jobs.scoring_coverage(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(shop_id#\d+L?, item_id#\d+L?, \d+\), ENSURE_REQUIREMENTS", plan)
