@@ -258,7 +258,8 @@ def merge_new_lines(sales: DataFrame, path: str, loaded_before: dt.datetime | No
             .agg(F.sum(TARGET).alias(TARGET))
             .withColumn("loaded_before", F.lit(loaded_before).cast("timestamp_ntz"))
         )
-        overwrite_partitions(materialize(merged), path, (PERIOD,))
+        merged = materialize(merged)
+        overwrite_partitions(merged, path, (PERIOD,), rows=merged.count())
     if not table_exists(spark, path):
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.schema(TOTALS_SCHEMA).parquet(path).select(*TOTALS_SCHEMA.fieldNames())

@@ -68,7 +68,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, checkpoint: st
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .withColumn("checkpoint", F.lit(checkpoint))
     )
-    overwrite_partitions(materialize(merged), table_path, (PERIOD,))
+    merged = materialize(merged)
+    overwrite_partitions(merged, table_path, (PERIOD,), rows=merged.count())
 
 
 def start_monthly_rollup(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopgrid.operators import panel as P
 from shopgrid.operators import validate as V
+from shopgrid import storage
 from shopgrid.contract import SALES_CONTRACT
 from shopgrid.sources.tables import SALES_SCHEMA
 from shopgrid.streaming.dedup import start_dedup, start_quarantine, stored_lines
@@ -147,3 +148,13 @@ def test_totals_refuse_another_checkpoint(spark, tiny_dir, tmp_path):
     before = sorted(tuple(r) for r in current_totals(spark, path).collect())
     merge_batch(sales, 5, path, "first")
     assert sorted(tuple(r) for r in current_totals(spark, path).collect()) == before
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_WRITE", 100)
+    at = dt.datetime(2021, 2, 1)
+    lines = spark.createDataFrame([(dt.date(2021, 2, 1), 1, 1, item, 2.0, 1.0, at) for item in range(1000)], SALES_SCHEMA)
+    table = str(tmp_path / "totals")
+    merge_batch(lines, 0, table)
+    sizes = [r["count"] for r in current_totals(spark, table).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
