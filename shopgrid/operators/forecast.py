@@ -19,12 +19,17 @@ features by plain joins.
 
 The model is a Spark ML linear regression solved by normal equations: training is one
 distributed aggregate of the feature cross-products, so its cost grows linearly with the panel
-and needs a single pass however many rows there are. Tree ensembles tried on the hold-out month
+and needs a single pass however many rows there are. The estimator itself gets a few weighted rows
+with the same means and covariances, as it would read the panel several times. Tree ensembles tried on the hold-out month
 had about 5% lower error but took ten times as long and many passes over the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -175,11 +180,52 @@ def training_rows(totals: DataFrame, tables: dict[str, DataFrame], first: int, l
     return _finish(rows.withColumn("label", F.coalesce("label", F.lit(0.0))))
 
 
+def cross_products(rows: DataFrame) -> np.ndarray:
+    """Sums of the products of every two columns and a leading column of ones, in one pass."""
+    size = len(rows.columns) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            values = np.column_stack([np.ones(batch.num_rows), *columns])
+            total += values.T @ values
+        yield pa.record_batch({"place": pa.array(range(size * size), pa.int32()), "value": pa.array(total.ravel())})
+
+    sums = rows.mapInArrow(products, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    total = np.zeros(size * size)
+    for place, value in sums.collect():
+        total[place] = value
+    return total.reshape(size, size)
+
+
+def condensed(train: DataFrame) -> DataFrame:
+    """A few rows with a ``weight`` that have the total weight, means and covariances of ``train``.
+
+    Least squares depends on its rows through these alone, so both give the same model.
+    """
+    columns = [*FEATURES, "label"]
+    total = cross_products(train.select(*[F.col(c).cast("double") for c in columns]))
+    count = total[0, 0]
+    if not count:
+        raise ValueError("no rows to train on")
+    means, squares = total[0, 1:] / count, total[1:, 1:] / count
+    covariances = squares - np.outer(means, means)
+    variances = np.diag(covariances)
+    spread = np.sqrt(np.where(variances > 1e-12 * np.diag(squares), variances, 0.0))  # 0 for a constant column
+    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+    sizes, directions = np.linalg.eigh(covariances * np.outer(scale, scale))
+    steps = np.sqrt(len(columns) * np.maximum(sizes, 0.0)) * directions * spread[:, None]
+    points = np.concatenate([means + steps.T, means - steps.T])
+    rows = [(*point, float(count) / len(points)) for point in points.tolist()]
+    return train.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in [*columns, "weight"]))
+
+
 def fit(train: DataFrame) -> PipelineModel:
-    """Least-squares linear model on the feature columns."""
+    """Least-squares linear model on the feature columns; ``train`` is computed once."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="label", solver="normal")
-    return Pipeline(stages=[assembler, regression]).fit(train)
+    regression = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", solver="normal")
+    return Pipeline(stages=[assembler, regression]).fit(condensed(train))
 
 
 def predict(model: PipelineModel, cells: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from shopgrid.operators import forecast
 from shopgrid.plans.forecast_jobs import forecast_holdout_evaluation, forecast_next_month
 
 
@@ -33,3 +38,25 @@ def test_training_rows_aggregate_the_grid_where_it_is_generated(spark, tiny_dir)
     last_aggregate = max(i for i, line in enumerate(above) if "HashAggregate" in line)
     first_aggregate = min(i for i, line in enumerate(above) if "HashAggregate" in line and "max(_cell" in line)
     assert not any("Exchange" in line for line in above[first_aggregate:last_aggregate + 1])
+
+
+def test_model_is_least_squares_and_computes_its_rows_once(spark):
+    rng = np.random.default_rng(7)
+    values = rng.gamma(1.0, 3.0, (400, len(forecast.FEATURES)))
+    values[:, 9] = 3.0  # a feature that never changes
+    label = values @ np.linspace(-1, 1, values.shape[1]) + rng.normal(size=400) + 5
+    names = [*forecast.FEATURES, "label"]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    made = spark.createDataFrame(np.column_stack([values, label]).tolist(), ", ".join(f"{c} double" for c in names))
+    model = forecast.fit(made.mapInArrow(counted, made.schema))
+    assert computed.value == 400
+    best, *_ = np.linalg.lstsq(np.column_stack([values, np.ones(400)]), label, rcond=None)
+    expected = values @ best[:-1] + best[-1]
+    got = [r.prediction for r in model.transform(made).select(F.col("prediction")).collect()]
+    assert got == pytest.approx(expected.tolist(), abs=1e-6)
