@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopgrid.contract import ITEM, LAST_HISTORY_PERIOD, PERIOD, SCORING_PERIOD, SHOP, TARGET
 from shopgrid.operators import forecast as M
 from shopgrid.sources.tables import ITEMS, SALES, SCORING, read_table
-from shopgrid.storage import materialize, new_run_dir
+from shopgrid.storage import new_run_dir, stored
 
 
 def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +21,11 @@ def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, tables = M.train_model(sales, items, LAST_HISTORY_PERIOD)
     model_path = posixpath.join(new_run_dir(spark, "forecast_next_month"), "model")
     model.write().overwrite().save(model_path)
-    stored = PipelineModel.load(model_path)
+    reloaded = PipelineModel.load(model_path)
     requests = read_table(spark, tables_dir, SCORING).select(
         "ID", SHOP, ITEM, F.lit(SCORING_PERIOD).cast("int").alias(PERIOD)
     )
-    scored = M.predict(stored, M.with_features(requests, tables))
+    scored = M.predict(reloaded, M.with_features(requests, tables))
     return scored.select("ID", F.coalesce("prediction", F.lit(0.0)).alias(TARGET))
 
 
@@ -38,7 +38,7 @@ def forecast_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFra
     sales = read_table(spark, tables_dir, SALES)
     items = read_table(spark, tables_dir, ITEMS)
     holdout = LAST_HISTORY_PERIOD
-    totals = materialize(M.clipped_totals(sales.where(F.col(PERIOD) <= holdout)))
+    totals = stored(M.clipped_totals(sales.where(F.col(PERIOD) <= holdout)), "monthly-totals")
     tables = M.feature_tables(totals, items)
     model = M.fit_periods(totals, tables, holdout - 1)
     scored = M.predict(model, M.training_rows(totals, tables, holdout, holdout))
@@ -54,6 +54,6 @@ def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, SALES)
     items = read_table(spark, tables_dir, ITEMS)
     history = sales.where(F.col(PERIOD) <= LAST_HISTORY_PERIOD)
-    totals = materialize(M.clipped_totals(history))
+    totals = stored(M.clipped_totals(history), "monthly-totals")
     rows = M.training_rows(totals, M.feature_tables(totals, items), M.FIRST_TRAIN_PERIOD, LAST_HISTORY_PERIOD)
     return rows.select(PERIOD, SHOP, ITEM, "label", *M.FEATURES)

@@ -60,3 +60,17 @@ def test_model_is_least_squares_and_computes_its_rows_once(spark):
     expected = values @ best[:-1] + best[-1]
     got = [r.prediction for r in model.transform(made).select(F.col("prediction")).collect()]
     assert got == pytest.approx(expected.tolist(), abs=1e-6)
+
+
+def test_sums_over_the_dense_panel_need_no_grid(spark, monkeypatch):
+    # Sales made up for the test: two items sell in some shops and months only, one is listed twice.
+    lines = [(p, s, i, float((7 * p + 3 * s + i) % 5)) for p in range(6) for s in range(4) for i in range(7) if (p * s + i) % 3]
+    sales = spark.createDataFrame([*lines, (5, 9, 1, 30.0)], "date_block_num int, shop_id int, item_id int, item_cnt_day double")
+    items = spark.createDataFrame([(i, i % 3) for i in [*range(6), 2]], "item_id int, item_category_id int")
+    totals = forecast.clipped_totals(sales).persist()
+    tables = forecast.feature_tables(totals, items)
+    rows = np.array(forecast.training_rows(totals, tables, 1, 4).select(*forecast.FEATURES, "label").collect(), float)
+    dense = np.column_stack([np.ones(len(rows)), rows])
+    monkeypatch.setattr(forecast, "grid_with_measures", None)
+    assert forecast.panel_products(totals, tables, 1, 4) == pytest.approx(dense.T @ dense)
+    assert forecast.fit_periods(totals, tables, 4).stages[-1].coefficients.size == len(forecast.FEATURES)
