@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrid.llm.text import WORD, documents, stored
+from shopgrid.llm.text import WORD, documents, slices, stored
 
 SHINGLE_WORDS = 5
 # Sets link when 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (both sizes).
@@ -92,44 +94,43 @@ def _summed(rows: DataFrame, size: int, kind: str, merge) -> np.ndarray:
     return _unpacked(total, kind) if total else np.zeros(size, kind)
 
 
-def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How often the shingles of each cell occur in the whole corpus."""
+def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One packed array of how often the texts' shingles fall on each cell; texts are read a few at a time."""
+    cells = np.zeros(COUNT_CELLS, np.int32)
+    for (texts,) in chain.from_iterable(slices(batch.columns) for batch in batches):
+        for found in map(all_shingles, texts):
+            np.add.at(cells, (found % np.uint64(COUNT_CELLS)).astype(np.int64), 1)
+    yield pa.record_batch({"cells": pa.array([_packed(cells)], pa.binary())})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(COUNT_CELLS, np.int32)
-        for batch in batches:
-            found = np.concatenate([np.empty(0, np.uint64), *map(all_shingles, batch[text])])
-            cells += np.bincount((found % np.uint64(COUNT_CELLS)).astype(np.int64), minlength=COUNT_CELLS).astype(np.int32)
-        yield pd.DataFrame({"cells": [_packed(cells)]})
 
-    return _summed(docs.select(text).mapInPandas(count, "cells binary"), COUNT_CELLS, "i4", np.add)
+def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
+    """How often the shingles of each cell occur in the whole corpus."""
+    return _summed(docs.select(text).mapInArrow(count_cells, "cells binary"), COUNT_CELLS, "i4", np.add)
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, text_key, node, n, prefix, parity, long_parity) per row; equal sets have equal ``node``."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    described = "doc_id long, text_key long, node long, n long, prefix array<long>, parity array<long>, long_parity array<long>"
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
+        kinds = {"node": pa.int64(), "n": pa.int64(), "prefix": longs, "parity": longs, "long_parity": longs}
+        for ids, keys, texts in chain.from_iterable(slices(batch.columns) for batch in batches):
             rows = []
-            for value in batch["text"]:
+            for value in texts:
                 found = shingles(value)
                 n = len(found)
                 node = int(_mixed(np.array([found.sum(dtype=np.uint64) + np.uint64(n)], np.uint64)).astype(np.int64)[0])
                 rarest = np.lexsort((found, counts.value[(found % np.uint64(COUNT_CELLS)).astype(np.int64)]))
                 prefix = found[rarest[: n - -(-3 * n // 4) + 1]].view(np.int64)
                 rows.append((node, n, prefix, parity(found, PARITY_WORDS), long_parity(found)))
-            out = pd.DataFrame(rows, columns=["node", "n", "prefix", "parity", "long_parity"])
-            out.insert(0, "text_key", batch["text_key"].to_numpy())
-            out.insert(0, "doc_id", batch["doc_id"])
-            yield out
+            columns = {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*rows))}
+            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "text_key": pa.array(keys, pa.int64())} | columns)
 
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    # Arrow passes a column of ids with gaps as floating point, so missing ids travel as text.
-    keyed = keyed.withColumn("doc_id", F.col("doc_id").cast("string"))
-    described = "doc_id string, text_key long, node long, n long, prefix array<long>, parity array<long>, long_parity array<long>"
-    sets = keyed.mapInPandas(describe, described)
-    return stored(sets.withColumn("doc_id", F.col("doc_id").cast("long")), "shingle-sets")
+    return stored(keyed.mapInArrow(describe, described), "shingle-sets")
 
 
 def _bloom_cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,16 +215,17 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) ->
     )
     wanted = F.broadcast(involved) if involved.count() <= BROADCAST_NODES else involved
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "members": [shingles(t).tobytes() for t in batch["text"]]})
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, texts in chain.from_iterable(slices(batch.columns) for batch in batches):
+            members = [shingles(t).tobytes() for t in texts]
+            yield pa.record_batch({"node": pa.array(found, pa.int64()), "members": pa.array(members, pa.binary())})
 
     # Not stored: both joins below read the grouping's own shuffle.
     sets = (
         docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
         .join(wanted, "text_key")
         .select("node", "text")
-        .mapInPandas(full_sets, "node long, members binary")
+        .mapInArrow(full_sets, "node long, members binary")
         .groupBy("node")
         .agg(F.first("members").alias("members"))
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +149,14 @@ def test_filtering_stages_keep_the_columns(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "extra"], name
     assert docs.count() > 0
+
+
+def test_counting_shingles_keeps_few_texts_in_memory():
+    texts = [" ".join(f"w{n}x{k}" for k in range(300)) for n in range(6000)]  # made up for the test
+    batch = pa.record_batch({"text": pa.array([*texts, None])})
+    tracemalloc.start()
+    (counted,) = shingle_join.count_cells(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shingle_join._unpacked(counted["cells"][0].as_py(), "i4").sum() == 6000 * 296
+    assert peak < 60 << 20  # the cells take 16 MB, and the packed copy as much again
