@@ -17,13 +17,16 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopgrid.llm.text import documents, stored
+from shopgrid.llm.text import documents, slices, stored
 
 MAX_WORDS = 4
 OVERLAP = MAX_WORDS - 1
@@ -34,7 +37,8 @@ TOP = 2000
 SPREAD = 64  # parts in which a language's best phrases are looked for first
 FILTER_BITS = 1 << 27
 BLOCK_BITS = 1 << 15
-BUFFER_WORDS = 1 << 20
+BUFFER_CHUNKS = 1 << 17  # distinct chunks that a task adds up at a time; Spark adds up the rest
+BUFFER_WORDS = 1 << 19  # likewise words
 
 # Lowercases A to Z and turns the marks between pieces into line feeds.
 READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -54,39 +58,61 @@ def parse(text: str | None, whole_words: int = WHOLE_WORDS, cut_every: int = CUT
             yield b" ".join(words[start:]), len(words) - start
 
 
-def chunk_dictionary(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """(lang, chunk, starts, n): the distinct chunks of each language and how often they occur."""
+def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, chunk, starts, n) from (lang, text). The table in memory is bounded, so chunks may come again."""
+    found: Counter = Counter()
+
+    def counted() -> pa.RecordBatch:
+        languages, chunks, starts = zip(*found) if found else ((), (), ())
+        columns = {
+            "lang": pa.array(languages, pa.string()),
+            "chunk": pa.array(chunks, pa.binary()).cast(pa.string()),
+            "starts": pa.array(starts, pa.int32()),
+            "n": pa.array(found.values(), pa.int64()),
+        }
+        return pa.record_batch(columns)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter = Counter()
-            for language, content in zip(batch["lang"], batch["text"]):
-                found.update((language, *chunk) for chunk in parse(content))
-            rows = [(language, chunk.decode(), starts, n) for (language, chunk, starts), n in found.items()]
-            if rows:
-                yield pd.DataFrame(rows, columns=["lang", "chunk", "starts", "n"])
+    for languages, texts in chain.from_iterable(slices(batch.columns) for batch in batches):
+        for language, text in zip(languages, texts):
+            found.update((language, *chunk) for chunk in parse(text))
+            if len(found) >= BUFFER_CHUNKS:
+                yield counted()
+                found.clear()
+    yield counted()
 
+
+def chunk_dictionary(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """(lang, chunk, starts, n): the distinct chunks of each language and how often they occur."""
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    chunks = texts.mapInPandas(read, "lang string, chunk string, starts int, n long")
+    chunks = texts.mapInArrow(count_chunks, "lang string, chunk string, starts int, n long")
     return stored(chunks.groupBy("lang", "chunk", "starts").agg(F.sum("n").alias("n")), "phrase-chunks")
 
 
 class Words:
     """The words of many chunks in a row, as numbers."""
 
-    def __init__(self, chunks: pd.DataFrame) -> None:
-        self.words = " ".join(chunks["chunk"]).split(" ")
-        lengths = chunks["chunk"].str.count(" ").to_numpy() + 1
-        offset = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    def __init__(self, chunks: pa.Table) -> None:
+        split = pc.split_pattern(chunks["chunk"].combine_chunks(), " ")
+        lengths = pc.list_value_length(split).to_numpy()
+        offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         self.left = np.repeat(lengths, lengths) - offset  # words from here to the chunk's end
         self.starts = offset < np.repeat(chunks["starts"].to_numpy(), lengths)
         self.n = np.repeat(chunks["n"].to_numpy(), lengths)
-        languages, self.languages = pd.factorize(chunks["lang"])
-        self.language = np.repeat(languages, lengths)
-        codes, distinct = pd.factorize(np.array(self.words, object))
-        self.codes = codes * len(self.languages) + self.language
-        salt = pd.util.hash_array(np.array(self.languages, object), categorize=False)
-        self.hashes = pd.util.hash_array(distinct, categorize=False)[codes] ^ salt[self.language]
+        languages = chunks["lang"].combine_chunks().dictionary_encode()
+        self.languages = languages.dictionary
+        self.language = np.repeat(languages.indices.to_numpy(), lengths)
+        words = split.flatten().dictionary_encode()
+        self.distinct, self.words = words.dictionary, words.indices.to_numpy()
+        self.codes = self.words.astype(np.int64) * len(self.languages) + self.language
+        self.hashes = self._hashed(self.distinct)[self.words] ^ self._hashed(self.languages)[self.language]
+
+    @staticmethod
+    def _hashed(strings: pa.Array) -> np.ndarray:
+        return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
+
+    def phrases(self, places: np.ndarray, length: int) -> pa.Array:
+        """The ``length`` words from each place on, joined by spaces."""
+        return pc.binary_join_element_wise(*[self.distinct.take(pa.array(self.words[places + k])) for k in range(length)], " ")
 
     def pair_hashes(self) -> np.ndarray:
         """Hashes of each word with the next one; the last of a chunk has none."""
@@ -96,17 +122,17 @@ class Words:
         return mixed * np.uint64(0xBF58476D1CE4E5B9) ^ np.uint64(1)
 
 
-def _buffered(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
+def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """Words of several batches at a time, so that repeats are added up before they leave the task."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += int(batch["chunk"].str.len().sum()) // 6
+        size += (pc.sum(pc.binary_length(batch["chunk"])).as_py() or 0) // 6
         if size > BUFFER_WORDS:
-            yield Words(pd.concat(waiting, ignore_index=True))
+            yield Words(pa.Table.from_batches(waiting))
             waiting, size = [], 0
-    if size or any(map(len, waiting)):
-        yield Words(pd.concat(waiting, ignore_index=True))
+    if any(map(len, waiting)):
+        yield Words(pa.Table.from_batches(waiting))
 
 
 def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,17 +146,17 @@ def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 def _frequent_bits(chunks: DataFrame, min_count: int) -> np.ndarray:
     """One bit for each hash of a word or word pair that may be frequent: 16 MB, whatever the corpus."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _buffered(batches):
             pairs = words.starts & (words.left > 1)
             for hashes, mask in ((words.hashes, words.starts), (words.pair_hashes(), pairs)):
                 if mask.any():
                     keys, _, n = _sums(hashes[mask].view("i8"), words.n[mask])
-                    yield pd.DataFrame({"hash": keys, "n": n})
+                    yield pa.record_batch({"hash": pa.array(keys), "n": pa.array(n)})
 
     bit = F.pmod("hash", F.lit(FILTER_BITS))
     blocks = (
-        chunks.mapInPandas(read, "hash long, n long")
+        chunks.mapInArrow(read, "hash long, n long")
         .groupBy("hash")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
@@ -152,7 +178,7 @@ def frequent_phrases(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
         bit = hashes & np.uint64(FILTER_BITS - 1)
         return (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _buffered(batches):
             known = may_be_frequent(words.hashes)
             pairs = np.flatnonzero(known & (words.left > 1) & may_be_frequent(words.pair_hashes()))
@@ -171,16 +197,16 @@ def frequent_phrases(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
                     continue
                 _, first, n = _sums(codes[own], words.n[at[own]])
                 places = at[own][first]
-                yield pd.DataFrame(
+                yield pa.record_batch(
                     {
-                        "lang": words.languages[words.language[places]],
-                        "phrase": [" ".join(words.words[k : k + length]) for k in places.tolist()],
-                        "words": np.full(len(n), length, np.int32),
-                        "a": n,
+                        "lang": words.languages.take(pa.array(words.language[places])),
+                        "phrase": words.phrases(places, length),
+                        "words": pa.array(np.full(len(n), length, np.int32)),
+                        "a": pa.array(n),
                     }
                 )
 
-    counted = chunks.mapInPandas(read, "lang string, phrase string, words int, a long")
+    counted = chunks.mapInArrow(read, "lang string, phrase string, words int, a long")
     return stored(
         counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "phrases"
     )

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shopgrid.llm import collocations as C
@@ -70,6 +71,18 @@ def test_more_frequent_pairs_than_bits_lose_no_phrase(spark, monkeypatch):
     assert got == phrases([(lang, text) for _, text, lang, _ in rows], 2, 100)
 
 
+def test_a_task_holds_few_chunks_at_a_time(monkeypatch):
+    monkeypatch.setattr(C, "BUFFER_CHUNKS", 50)
+    texts = [f"a{k}, b{k % 7}, c" for k in range(400)]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    out = list(C.count_chunks(iter([batch, batch])))
+    assert max(map(len, out)) < 50 + 3
+    counts = Counter()
+    for row in pa.Table.from_batches(out).to_pylist():
+        counts[row["lang"], row["chunk"].encode(), row["starts"]] += row["n"]
+    assert counts == Counter(("en", *chunk) for text in texts * 2 for chunk in C.parse(text))
+
+
 def test_no_rows_and_no_phrases(spark):
     assert C.mine_phrases(frame(spark, [])).collect() == []
     assert C.mine_phrases(frame(spark, [None, "", "one two"])).collect() == []
